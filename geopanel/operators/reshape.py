@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 DAY_COLUMN = re.compile(r"^day_(\d{4})_(\d{2})_(\d{2})$")
 
 
+def _field(name: str):
+    return lambda r: r[name]
+
+
 def pack_series(df: DataFrame, keys: Sequence[str], date: str, values: Sequence[str]) -> DataFrame:
     """One row per region: ``dates`` ascending and one list per value, aligned by position.
 
@@ -24,7 +28,7 @@ def pack_series(df: DataFrame, keys: Sequence[str], date: str, values: Sequence[
     return packed.select(
         *keys,
         F.transform("_rows", lambda r: r["d"]).alias("dates"),
-        *[F.transform("_rows", lambda r, v=v: r[v]).alias(v) for v in values],
+        *[F.transform("_rows", _field(v)).alias(v) for v in values],
     )
 
 

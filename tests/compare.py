@@ -14,12 +14,12 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT or v is pd.NA:
+    if v is pd.NaT or v is pd.NA or v is np.ma.masked:
         return None
     if isinstance(v, pd.Timestamp):
         return v.date() if v == v.normalize() else v.to_pydatetime()
     if isinstance(v, np.datetime64):
-        return _norm(pd.Timestamp(v))
+        return None if np.isnat(v) else _norm(pd.Timestamp(v))
     if isinstance(v, dt.datetime) and v.time() == dt.time(0):
         return v.date()
     if isinstance(v, (np.integer,)):
@@ -29,6 +29,8 @@ def _norm(v):
         return None if math.isnan(f) else f
     if isinstance(v, (np.bool_,)):
         return bool(v)
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, (list, tuple, np.ndarray)):
         return [_norm(x) for x in v]
     return v
