@@ -108,6 +108,7 @@ def within_days_of_latest(df: DataFrame, days: int, date: str = "date", keys: Se
     """
     if keys:
         w = Window.partitionBy(*keys)
-        return df.where(F.col(date) > F.date_sub(F.max(date).over(w), days))
+        latest = df.withColumn("_hi", F.max(date).over(w))
+        return latest.where(F.col(date) > F.date_sub("_hi", days)).drop("_hi")
     hi = df.agg(F.max(date).alias("_hi"))
     return df.crossJoin(F.broadcast(hi)).where(F.col(date) > F.date_sub("_hi", days)).drop("_hi")

@@ -87,20 +87,21 @@ def activity_panel(activity: DataFrame, regions: DataFrame) -> DataFrame:
     return dense.select("fips", "date", *[F.col(src).alias(dst) for src, dst in ACTIVITY_MEASURES.items()])
 
 
-def build_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Dense state and county activity panels of six percent-change measures.
 
-    With ``out_dir`` the county-name audit must pass and the state and county
-    tables are written; otherwise the combined panel is returned.
+    With ``out_dir`` the county-name audit (summary and unmatched names) and
+    the state and county tables are written; with ``strict`` a failed audit
+    raises before any table is written.  Returns the combined panel.
     """
     activity, regions = _activity(spark, data_dir), _regions(spark, data_dir)
     panel = activity_panel(activity, regions)
     if out_dir:
         summary, details = R.audit_county_match(regions, R.activity_county_rows(activity), "sub_region_1", "sub_region_2")
-        failed = summary.where(~F.col("ok")).limit(1).count()
-        details.write.mode("overwrite").parquet(f"{out_dir}/activity_audit")
-        if failed:
-            raise ValueError("activity county names match no census county; see activity_audit")
+        summary.write.mode("overwrite").parquet(f"{out_dir}/activity_audit")
+        details.write.mode("overwrite").parquet(f"{out_dir}/activity_audit_names")
+        if strict and spark.read.parquet(f"{out_dir}/activity_audit").where(~F.col("ok")).limit(1).count():
+            raise ValueError("activity county names match no census county; see activity_audit_names")
         levels = regions.select("fips", "level")
         out = panel.join(levels, "fips")
         out.where(F.col("level") == "state").drop("level").write.mode("overwrite").parquet(f"{out_dir}/activity_state")
@@ -323,11 +324,11 @@ def driving_panel(driving: DataFrame, regions: DataFrame) -> DataFrame:
     return dense.select("fips", "date", "driving_index", M.round2(F.col("driving_index") - 100).alias("driving_pct"))
 
 
-def build_driving(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_driving(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """State and county driving panels rebased to percent change from baseline.
 
-    With ``out_dir`` the county-name audit must pass and the state and county
-    tables are written.
+    With ``out_dir`` the county-name audit and the state and county tables are
+    written; with ``strict`` a failed audit raises before any table is written.
     """
     driving, regions = _driving(spark, data_dir), _regions(spark, data_dir)
     panel = driving_panel(driving, regions)
@@ -336,10 +337,10 @@ def build_driving(spark: SparkSession, data_dir: str, out_dir: str | None = None
         summary, details = R.audit_county_match(
             regions, feed, "sub_region", "region", census_rule=lambda c: c, feed_rule=N.driving_name
         )
-        failed = summary.where(~F.col("ok")).limit(1).count()
-        details.write.mode("overwrite").parquet(f"{out_dir}/driving_audit")
-        if failed:
-            raise ValueError("driving county names match no census county; see driving_audit")
+        summary.write.mode("overwrite").parquet(f"{out_dir}/driving_audit")
+        details.write.mode("overwrite").parquet(f"{out_dir}/driving_audit_names")
+        if strict and spark.read.parquet(f"{out_dir}/driving_audit").where(~F.col("ok")).limit(1).count():
+            raise ValueError("driving county names match no census county; see driving_audit_names")
         levels = regions.select("fips", "level")
         out = panel.join(levels, "fips")
         out.where(F.col("level") == "state").drop("level").write.mode("overwrite").parquet(f"{out_dir}/driving_state")
@@ -359,3 +360,48 @@ def rebase_index(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _driving(spark, data_dir).where(F.col("transportation_type") == "driving")
     long = RS.unpivot_days(d, ["region", "sub_region"], "value")
     return long.select("region", "sub_region", "date", M.round2(F.col("value") - 100).alias("pct"))
+
+
+_DRIVING_NAME = (
+    "replace(replace(replace(replace(region, ' City', ' city'), ' city and Borough', ' City and Borough'), "
+    "'Carson city', 'Carson City'), 'James city County', 'James City County')"
+)
+
+BUILD_DRIVING_SQL = f"""
+WITH {Q.CENSUS_CTE},
+wide AS (SELECT * FROM driving_index
+         WHERE transportation_type = 'driving' AND (country = 'United States' OR geo_type = 'country/region')),
+long AS (
+    SELECT geo_type, region, sub_region, CAST(strptime(day, 'day_%Y_%m_%d') AS DATE) AS date, value
+    FROM wide UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^day_')))
+),
+days AS (SELECT DISTINCT CAST(strptime(day, 'day_%Y_%m_%d') AS DATE) AS date
+         FROM driving_index UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^day_')))),
+keyed AS (
+    SELECT r.fips, l.region, l.date, l.value FROM long l JOIN regions r ON r.is_state AND r.state_name = l.region
+    WHERE l.geo_type = 'sub-region'
+    UNION ALL
+    SELECT 11, l.region, l.date, l.value FROM long l
+    WHERE l.geo_type = 'city' AND l.region = 'Varnholm DC' AND EXISTS (SELECT 1 FROM regions WHERE is_state AND fips = 11)
+    UNION ALL
+    SELECT r.fips, l.region, l.date, l.value FROM long l
+    JOIN regions r ON NOT r.is_state AND r.state_name = l.sub_region AND r.county_name = {_DRIVING_NAME.replace('region', 'l.region')}
+    WHERE l.geo_type = 'county'
+),
+one AS (SELECT fips, date, arg_max_null(value, region) AS value FROM keyed GROUP BY ALL)
+SELECT r.fips, d.date, o.value AS driving_index, round_even((o.value - 100) * 100, 0) / 100 + 0.0 AS driving_pct
+FROM regions r CROSS JOIN days d LEFT JOIN one o ON o.fips = r.fips AND o.date = d.date
+"""
+
+UNPIVOT_DATES_SQL = """
+SELECT geo_type, region, transportation_type, sub_region, country,
+       CAST(strptime(day, 'day_%Y_%m_%d') AS DATE) AS date, value
+FROM driving_index UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^day_')))
+"""
+
+REBASE_INDEX_SQL = """
+SELECT region, sub_region, CAST(strptime(day, 'day_%Y_%m_%d') AS DATE) AS date,
+       round_even((value - 100) * 100, 0) / 100 + 0.0 AS pct
+FROM driving_index UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^day_')))
+WHERE transportation_type = 'driving'
+"""

@@ -233,10 +233,14 @@ def territory_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def in_scope_lines(lines: DataFrame) -> DataFrame:
-    """US lines that are not cruise ships and not territories (case-sensitive)."""
+def in_scope_lines(lines: DataFrame, all_lines: DataFrame | None = None) -> DataFrame:
+    """US lines that are not cruise ships and not territories (case-sensitive).
+
+    Territory names are learnt from ``all_lines`` (default ``lines``): early
+    files carry no keys, so pass the whole feed when filtering an early slice.
+    """
     us = lines.where((F.col("country_region") == "US") & ~F.col("province_state").contains("Princess"))
-    terr = territory_names(lines)
+    terr = territory_names(lines if all_lines is None else all_lines)
     return us.join(terr, us["province_state"] == terr["_territory"], "left_anti")
 
 
