@@ -1,16 +1,18 @@
 """Date spans and dense region-by-day grids.
 
-A grid is the product of a key table and a day table.  The day table is
-bounded by the calendar span (a few thousand days at most), so it is the side
-that is broadcast; the key table grows with the number of places and is never
-collected.
+A grid gives every key row every day of a day table.  The day table is
+bounded by the calendar span (one row per report day: a few thousand at
+most, whatever the number of places or lines), so it is gathered once into a
+sorted array by a scalar subquery and each key row explodes it.  No join is
+planned: the key table, which grows with the number of places, is expanded
+where it lies, inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,9 +33,17 @@ def distinct_dates(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.where(F.col(date_col).isNotNull()).select(F.col(date_col).alias("date")).distinct()
 
 
-def grid(keys: DataFrame, days: DataFrame) -> DataFrame:
-    """Every key row paired with every day.  ``days`` is calendar-bounded and broadcast."""
-    return keys.crossJoin(F.broadcast(days))
+def day_list(days: DataFrame, date_col: str = "date") -> Column:
+    """The distinct non-missing days of ``days`` as one sorted array (a scalar subquery).
+
+    Only for calendar-bounded day tables: the array holds one entry per day.
+    """
+    return days.select(F.sort_array(F.collect_set(date_col))).scalar()
+
+
+def grid(keys: DataFrame, days: DataFrame, date_col: str = "date") -> DataFrame:
+    """Every key row paired with every day of the calendar-bounded ``days``."""
+    return keys.select("*", F.explode(day_list(days, date_col)).alias(date_col))
 
 
 def densify(
@@ -47,5 +57,5 @@ def densify(
 
     ``facts`` must hold at most one row per key and day.
     """
-    g = grid(keys.select(*key_cols).distinct(), days.select(F.col("date").alias(date_col)))
+    g = grid(keys.select(*key_cols).distinct(), days.select(F.col("date").alias(date_col)), date_col)
     return g.join(facts, [*key_cols, date_col], "left")

@@ -1,8 +1,8 @@
 """Cross-sections: one value per region, colour-scale limits, fills and legend breaks.
 
-Global statistics are one-row aggregates joined back to every row, never a
-window over the whole table, so they run in parallel with partial
-aggregation.
+Global statistics are one-row aggregates used as scalar subqueries, never a
+window over the whole table: they run in parallel with partial aggregation,
+and each row reads the value without a join.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def robust_range(df: DataFrame, value: str = "value") -> DataFrame:
 
 def fill_with_minimum(df: DataFrame, value: str = "value", out: str = "filled") -> DataFrame:
     """Missing values take the cross-section's minimum; all missing stay missing."""
-    lo = df.agg(F.min(value).alias("_min"))
-    return df.crossJoin(F.broadcast(lo)).withColumn(out, F.coalesce(F.col(value), F.col("_min"))).drop("_min")
+    lo = df.agg(F.min(value)).scalar()
+    return df.withColumn(out, F.coalesce(F.col(value), lo))
 
 
 def scale_breaks(limits: DataFrame) -> DataFrame:

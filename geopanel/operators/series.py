@@ -103,12 +103,12 @@ def within_days_of_latest(df: DataFrame, days: int, date: str = "date", keys: Se
     """Keep rows with ``date > latest - days``.
 
     Without ``keys`` the latest date is over all rows (one global aggregate
-    joined back as a single row); with ``keys`` it is each group's latest.
+    read as a scalar subquery); with ``keys`` it is each group's latest.
     Apply after smoothing so windows see their full history.
     """
     if keys:
         w = Window.partitionBy(*keys)
         latest = df.withColumn("_hi", F.max(date).over(w))
         return latest.where(F.col(date) > F.date_sub("_hi", days)).drop("_hi")
-    hi = df.agg(F.max(date).alias("_hi"))
-    return df.crossJoin(F.broadcast(hi)).where(F.col(date) > F.date_sub("_hi", days)).drop("_hi")
+    hi = df.agg(F.max(date)).scalar()
+    return df.where(F.col(date) > F.date_sub(hi, days))

@@ -45,11 +45,14 @@ def with_report_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date", D.report_date("snapshot_file"))
 
 
-def case_lines(raw: DataFrame) -> DataFrame:
-    """Distinct case lines with the report date and the integral key.
+def typed_case_lines(raw: DataFrame) -> DataFrame:
+    """Case lines with the report date and the integral key, copies kept.
 
     ``fips`` is the integer key when the double is integral (any int value),
-    else NULL.  Lines of files without a valid date are dropped.
+    else NULL.  Lines of files without a valid date are dropped.  This is a
+    narrow projection with no shuffle: use it where the next step ignores
+    copies of a line (maxima, minima, picks by line number, distinct lists),
+    so the whole feed is not shuffled only to drop copies.
     """
     typed = raw.select(
         "snapshot_file",
@@ -58,16 +61,28 @@ def case_lines(raw: DataFrame) -> DataFrame:
         K.integral_key("fips").alias("fips"),
         *CASE_LINE_COLUMNS,
     )
-    return dedupe.distinct_lines(typed).where(F.col("date").isNotNull())
+    return typed.where(F.col("date").isNotNull())
+
+
+def case_lines(raw: DataFrame) -> DataFrame:
+    """Distinct case lines (copies of one file line count once), typed as in
+    :func:`typed_case_lines`.  Needed before any count or sum over lines."""
+    return dedupe.distinct_lines(typed_case_lines(raw))
 
 
-def county_era_lines(raw: DataFrame) -> DataFrame:
-    """Keyed case lines from the county era onwards."""
-    return case_lines(raw).where(F.col("fips").isNotNull() & (F.col("date") >= F.lit(D.COUNTY_ERA_START).cast("date")))
+def county_era_lines(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """Keyed case lines from the county era onwards; ``distinct=False`` keeps copies."""
+    lines = case_lines(raw) if distinct else typed_case_lines(raw)
+    return lines.where(F.col("fips").isNotNull() & (F.col("date") >= F.lit(D.COUNTY_ERA_START).cast("date")))
 
 
 def report_days(lines: DataFrame, since: str | None = None) -> DataFrame:
-    """The distinct report dates that have a file, optionally from ``since`` on."""
+    """The distinct report dates that have a file, optionally from ``since`` on.
+
+    Copies do not change the result, so pass :func:`typed_case_lines`: the
+    scan then reads only the file-name column and the distinct runs as a
+    partial aggregate whose shuffle holds one row per date and task.
+    """
     d = lines.select("date").where(F.col("date").isNotNull())
     if since:
         d = d.where(F.col("date") >= F.lit(since).cast("date"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions import keys as K
@@ -50,38 +50,45 @@ def national_totals(
     row on that date; ``lenient`` ones count NULL and absent as 0.
     ``population`` sums the population of the states present that date.
     ``state_dim`` is ``(fips, population)`` of the census states; its row
-    count is a one-row aggregate joined to every date.
+    count is a scalar subquery read by every date.
     """
     present = series.join(state_dim.select("fips", "population"), "fips", "inner")
-    n_states = state_dim.agg(F.count("*").alias("_n"))
+    n_states = state_dim.agg(F.count("*")).scalar()
     sums = present.groupBy("date").agg(
         *[F.sum(m).alias(f"_sum_{m}") for m in [*strict, *lenient]],
         *[F.count(m).alias(f"_cnt_{m}") for m in strict],
         F.sum("population").alias("population"),
     )
-    out = sums.crossJoin(F.broadcast(n_states))
     cols = [F.col("date")]
-    cols += [F.when(F.col(f"_cnt_{m}") == F.col("_n"), F.col(f"_sum_{m}")).cast("long").alias(m) for m in strict]
+    cols += [F.when(F.col(f"_cnt_{m}") == n_states, F.col(f"_sum_{m}")).cast("long").alias(m) for m in strict]
     cols += [F.coalesce(F.col(f"_sum_{m}"), F.lit(0)).cast("long").alias(m) for m in lenient]
     cols.append(F.col("population").cast("long"))
-    return out.select(*cols)
+    return sums.select(*cols)
 
 
-def nation_ratios(totals: DataFrame) -> DataFrame:
+def ratio_columns() -> dict[str, Column]:
     """National ratios from summed values: mortality in percent (rounded to two
     decimals), tests and hospitalisations per 100,000 people (unrounded)."""
-    return totals.select(
-        "date",
-        M.round2(M.percent("deaths", "confirmed")).alias("mortality"),
-        M.per_capita("tested", "population").alias("tested_per_100k"),
-        M.per_capita("hospitalized", "population").alias("hospitalized_per_100k"),
-    )
+    return {
+        "mortality": M.round2(M.percent("deaths", "confirmed")),
+        "tested_per_100k": M.per_capita("tested", "population"),
+        "hospitalized_per_100k": M.per_capita("hospitalized", "population"),
+    }
+
+
+def nation_ratios(totals: DataFrame) -> DataFrame:
+    """The national ratios per date."""
+    return totals.select("date", *[c.alias(n) for n, c in ratio_columns().items()])
+
+
+def with_nation_ratios(totals: DataFrame) -> DataFrame:
+    """``totals`` with the national ratio columns added (a projection, no join)."""
+    return totals.withColumns(ratio_columns())
 
 
 def append_total_region(series: DataFrame, totals: DataFrame) -> DataFrame:
     """The state rows plus the nation as region 0, with national ratios on region 0 only."""
-    ratios = nation_ratios(totals)
-    nation = totals.join(ratios, "date").select(
+    nation = with_nation_ratios(totals).select(
         F.lit(K.NATION_FIPS).cast("int").alias("fips"),
         "date",
         "confirmed",

@@ -72,7 +72,7 @@ def active(panel: DataFrame) -> DataFrame:
 
 def county_case_panel(raw_cases: DataFrame, regions: DataFrame) -> DataFrame:
     """The full county panel: counts, eight changes, ten rates and active cases."""
-    lines = SN.case_lines(raw_cases)
+    lines = SN.typed_case_lines(raw_cases)
     era = lines.where(F.col("fips").isNotNull() & (F.col("date") >= F.lit(D.COUNTY_ERA_START).cast("date")))
     merged = dedupe.merge_duplicates(era, firsts=())
     days = SN.report_days(lines, D.COUNTY_ERA_START)
@@ -168,19 +168,20 @@ def stitched_state_counts(raw_cases: DataFrame, raw_states: DataFrame, regions:
     """
     states = R.states(regions).select("fips", "state_name")
     lines = SN.case_lines(raw_cases)
+    typed = SN.typed_case_lines(raw_cases)
     county_start = F.lit(D.COUNTY_ERA_START).cast("date")
     state_start = F.lit(D.STATE_FILE_ERA_START).cast("date")
     free_end = F.lit(D.FREE_TEXT_ERA_END).cast("date")
 
-    world = in_scope_lines(lines.where(F.col("date") < county_start), lines)
+    world = in_scope_lines(lines.where(F.col("date") < county_start), typed)
     postal = R.postal_codes(activity).groupBy("postal").agg(F.min("state_name").alias("state_name"))
     world = resolve_free_text(world, postal).withColumn(
         "state", F.when(F.col("date") < free_end, F.col("state")).otherwise(F.col("province_state"))
     )
-    world_days = SN.report_days(lines.where(F.col("date") < county_start))
+    world_days = SN.report_days(typed.where(F.col("date") < county_start))
     world_sums = T.sum_to_parent(world, states, world_days, name_col="state")
 
-    county_lines = lines.where((F.col("date") >= county_start) & (F.col("date") < state_start))
+    county_lines = typed.where((F.col("date") >= county_start) & (F.col("date") < state_start))
     county_days = SN.report_days(county_lines)
     county_sums = county_sums_by_state(county_lines, regions, county_days)
 
@@ -218,11 +219,9 @@ def state_case_panel(stitched: DataFrame, regions: DataFrame) -> DataFrame:
     filled = fill_counts(stitched)
     states = filled.join(pop, "fips", "left")
     totals = T.national_totals(filled, pop)
-    ratios = T.nation_ratios(totals)
-    pop_change = pop.agg(F.sum("pop_change").alias("pop_change"))
+    pop_change = pop.agg(F.sum("pop_change")).scalar()
     nation = (
-        totals.join(ratios, "date")
-        .crossJoin(F.broadcast(pop_change))
+        T.with_nation_ratios(totals)
         .select(
             F.lit(K.NATION_FIPS).cast("int").alias("fips"),
             "date",
@@ -237,7 +236,7 @@ def state_case_panel(stitched: DataFrame, regions: DataFrame) -> DataFrame:
             F.col("hospitalized_per_100k").alias("hospitalization_rate"),
             F.lit("nation").alias("era"),
             "population",
-            F.col("pop_change").cast("long"),
+            pop_change.cast("long").alias("pop_change"),
         )
     )
     panel = states.select(*nation.columns).unionByName(nation)

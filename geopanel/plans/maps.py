@@ -119,8 +119,14 @@ def map_layer_from(features: DataFrame, values: DataFrame) -> DataFrame:
     layer = features.select("fips", "name").join(values, "fips", "left").withColumn("value", F.col("value").cast("double"))
     limits = X.robust_range(layer, "value")
     filled = X.fill_with_minimum(layer, "value", "filled")
-    return filled.crossJoin(F.broadcast(limits)).select(
-        "fips", "name", "value", "filled", "lo", "hi", FM.integer_label("value").alias("label")
+    return filled.select(
+        "fips",
+        "name",
+        "value",
+        "filled",
+        limits.select("lo").scalar().alias("lo"),
+        limits.select("hi").scalar().alias("hi"),
+        FM.integer_label("value").alias("label"),
     )
 
 

@@ -137,17 +137,17 @@ FROM state_reports
 def snapshot_catalog(lines: DataFrame) -> DataFrame:
     """One row per file: its report date, its number of distinct lines and whether it is the newest.
 
-    The newest flag compares with one global maximum, joined back as a
-    single row.
+    The newest flag compares with one global maximum, read as a scalar
+    subquery.
     """
     per_file = lines.groupBy("snapshot_file").agg(F.count_distinct("source_line").alias("rows"))
     per_file = per_file.withColumn("report_date", D.report_date("snapshot_file"))
-    newest = per_file.agg(F.max("report_date").alias("_newest"))
-    return per_file.crossJoin(F.broadcast(newest)).select(
+    newest = per_file.agg(F.max("report_date")).scalar()
+    return per_file.select(
         "snapshot_file",
         "report_date",
         "rows",
-        F.coalesce(F.col("report_date") == F.col("_newest"), F.lit(False)).alias("newest"),
+        F.coalesce(F.col("report_date") == newest, F.lit(False)).alias("newest"),
     )
 
 
@@ -246,8 +246,8 @@ def in_scope_lines(lines: DataFrame, all_lines: DataFrame | None = None) -> Data
 
 def filter_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-scope US case lines: no cruise ships, territories or foreign rows."""
-    lines = SN.case_lines(_cases(spark, data_dir))
-    return in_scope_lines(lines).select("snapshot_file", "source_line")
+    raw = _cases(spark, data_dir)
+    return in_scope_lines(SN.case_lines(raw), SN.typed_case_lines(raw)).select("snapshot_file", "source_line")
 
 
 FILTER_SCOPE_SQL = f"""
@@ -275,7 +275,7 @@ def resolve_free_text(places: DataFrame, postal: DataFrame, col: str = "province
 
 def resolve_free_text_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text US place names of the early files resolved to state names."""
-    lines = SN.case_lines(_cases(spark, data_dir))
+    lines = SN.typed_case_lines(_cases(spark, data_dir))
     early = lines.where(
         (F.col("country_region") == "US") & (F.col("date") < F.lit(D.FREE_TEXT_ERA_END).cast("date"))
     ).select("province_state").distinct()
@@ -310,7 +310,7 @@ def first_attributes(lines: DataFrame) -> DataFrame:
 
 def first_snapshot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's name and coordinates from the earliest county-era snapshot."""
-    return first_attributes(SN.county_era_lines(_cases(spark, data_dir)))
+    return first_attributes(SN.county_era_lines(_cases(spark, data_dir), distinct=False))
 
 
 FIRST_SNAPSHOT_ATTRIBUTES_SQL = f"""
@@ -332,7 +332,7 @@ def merged_case_rows(lines: DataFrame) -> DataFrame:
 
 def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated county keys within one snapshot merged into one row of counts."""
-    return merged_case_rows(SN.case_lines(_cases(spark, data_dir))).select(
+    return merged_case_rows(SN.typed_case_lines(_cases(spark, data_dir))).select(
         "fips", "date", "confirmed", "deaths", "recovered", "admin2"
     )
 
@@ -371,9 +371,9 @@ def conform_lines(lines: DataFrame, county_keys: DataFrame, days: DataFrame) ->
 
 def conform_to_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every census county on every county-era report date, with its number of lines."""
-    lines = SN.case_lines(_cases(spark, data_dir))
-    days = SN.report_days(lines, D.COUNTY_ERA_START)
-    return conform_lines(lines, R.counties(_regions(spark, data_dir)), days)
+    raw = _cases(spark, data_dir)
+    days = SN.report_days(SN.typed_case_lines(raw), D.COUNTY_ERA_START)
+    return conform_lines(SN.case_lines(raw), R.counties(_regions(spark, data_dir)), days)
 
 
 CONFORM_TO_REGIONS_SQL = f"""
@@ -417,7 +417,7 @@ def county_sums_by_state(lines: DataFrame, regions: DataFrame, days: DataFrame)
 
 def sum_to_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """County counts of each county-era snapshot summed to state totals by the feed's state name."""
-    lines = SN.case_lines(_cases(spark, data_dir))
+    lines = SN.typed_case_lines(_cases(spark, data_dir))
     days = SN.report_days(lines, D.COUNTY_ERA_START)
     return county_sums_by_state(lines, _regions(spark, data_dir), days)
 
