@@ -65,12 +65,14 @@ def unpivot_days(df: DataFrame, ids: Sequence[str], value: str = "value") -> Dat
     """Wide one-column-per-day rows to one row per row and day; NULL cells are kept.
 
     The dates come from the column names (schema metadata), so no value is
-    parsed per row; the reshape is a narrow generate with no shuffle.
+    parsed per row.  The reshape is one ``stack`` generator with no shuffle:
+    with hundreds of day columns it compiles to far smaller code than an
+    array of structs or an ``unpivot`` expand, which dominated the run time.
     """
     days = day_columns(df.columns)
     if not days:
         raise ValueError("no day_YYYY_MM_DD columns")
-    cells = F.array(
-        *[F.struct(F.lit(d).alias("date"), F.col(c).cast("double").alias(value)) for c, d in days.items()]
-    )
-    return df.select(*ids, F.inline(cells))
+    cells = []
+    for c, d in days.items():
+        cells += [F.lit(d), F.col(c).cast("double")]
+    return df.select(*ids, F.stack(F.lit(len(days)), *cells).alias("date", value))

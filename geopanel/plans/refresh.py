@@ -5,7 +5,7 @@ in the small ``<out>/current`` table, which folder holds each feed's current
 output.  A reader follows that table, so a failed or half-written run never
 replaces good data.  When the hospital forecast fails to build, the feed
 keeps the folder of its previous run and the run goes on; any other failure
-stops the run before ``current`` changes.  Spark retries lost tasks inside
+stops the run before ``current`` changes.  Feeds are built concurrently.  Spark retries lost tasks inside
 each write, and a run that dies is simply started again.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +47,32 @@ def read_current(spark: SparkSession, out_dir: str) -> DataFrame | None:
         return None
 
 
-def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, fail: set[str] | None = None) -> DataFrame:
+def _build_one(spark: SparkSession, data_dir: str, run_dir: str, name: str, build: Callable, fail: set[str] | None) -> str:
+    feed_dir = f"{run_dir}/{name}"
+    if fail and name in fail:
+        raise RuntimeError(f"{name} marked as failed")
+    build(spark, data_dir, feed_dir)
+    return feed_dir
+
+
+def refresh_all(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fail: set[str] | None = None,
+    parallel: int = 4,
+) -> DataFrame:
     """Rebuild every curated table from the raw feeds under ``data_dir``.
 
     Returns the status table: one row per feed with ``ok`` or
     ``kept_previous`` and the folder now current.  ``out_dir`` defaults to a
     fresh folder under the session's checkpoint folder.  ``fail`` names
     feeds to treat as failed, to exercise the keep-previous path.
+
+    The feeds do not read each other's output, so up to ``parallel`` of them
+    are built at once: their Spark jobs share the cluster, and small feeds
+    fill the slots that a large one leaves idle between stages.  The
+    ``current`` table changes only after every build has finished.
     """
     out = (out_dir or scratch_path(spark, "refresh")).rstrip("/")
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -62,18 +82,19 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     if previous is not None:
         prev_paths = {r["feed"]: r["path"] for r in previous.where(F.col("path").isNotNull()).select("feed", "path").collect()}
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(_build_one, spark, data_dir, run_dir, name, build, fail) for name, build, _ in FEEDS}
+        wait(futures.values())
+
     status = []
-    for name, build, may_keep in FEEDS:
-        feed_dir = f"{run_dir}/{name}"
-        try:
-            if fail and name in fail:
-                raise RuntimeError(f"{name} marked as failed")
-            build(spark, data_dir, feed_dir)
-            status.append((name, "ok", feed_dir, run_id, _now(), None))
-        except Exception as exc:
-            if not may_keep:
-                raise
+    for name, _build, may_keep in FEEDS:
+        exc = futures[name].exception()
+        if exc is None:
+            status.append((name, "ok", futures[name].result(), run_id, _now(), None))
+        elif may_keep:
             status.append((name, "kept_previous", prev_paths.get(name), run_id, _now(), str(exc)[:500]))
+        else:
+            raise exc
 
     table = spark.createDataFrame(status, STATUS_SCHEMA)
     table.coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/_status")

@@ -33,7 +33,11 @@ def _existing(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def append_batch(batch: DataFrame, table_dir: str, quarantine_dir: str | None = None) -> None:
-    """Type one batch of raw lines and append the lines the table does not hold yet."""
+    """Type one batch of raw lines and append the lines the table does not hold yet.
+
+    Rows are rebalanced by report date before the write, so a batch adds a
+    few files per date folder rather than one per task and date.
+    """
     spark = batch.sparkSession
     good, bad = typed_case_snapshots(batch)
     existing = _existing(spark, table_dir)
@@ -41,7 +45,7 @@ def append_batch(batch: DataFrame, table_dir: str, quarantine_dir: str | None =
         dates = good.select("report_date").distinct()
         known = existing.join(F.broadcast(dates), "report_date", "left_semi")
         good = good.join(known, KEY, "left_anti")
-    good.write.mode("append").partitionBy("report_date").parquet(table_dir)
+    good.hint("rebalance", "report_date").write.mode("append").partitionBy("report_date").parquet(table_dir)
     if quarantine_dir:
         bad.write.mode("append").parquet(quarantine_dir)
 
