@@ -24,6 +24,7 @@ from geopanel.operators import snapshots as SN
 from geopanel.operators import totals as T
 from geopanel.plans import sql as Q
 from geopanel.plans.snapshots import county_sums_by_state, in_scope_lines, resolve_free_text
+from geopanel.session import scratch_path
 from geopanel.sources import tables as TB
 
 COUNTS = ("confirmed", "deaths", "recovered")
@@ -253,7 +254,13 @@ def build_state_cases(spark: SparkSession, data_dir: str, out_dir: str | None =
         regions,
         TB.read_table(spark, data_dir, TB.ACTIVITY),
     )
-    panel = state_case_panel(stitched, regions)
+    # The state rows and the national totals both read the stitched series.  It
+    # holds at most one row per state and report day, so it is written once to
+    # the shared folder (cutting its lineage) instead of scanning the snapshot
+    # feeds twice.
+    staged = scratch_path(spark, "state-series")
+    stitched.write.parquet(staged)
+    panel = state_case_panel(spark.read.parquet(staged), regions)
     if out_dir:
         panel.write.mode("overwrite").parquet(f"{out_dir}/state_cases")
     return panel
