@@ -11,6 +11,7 @@ from geopanel.operators import cross_section as X
 from geopanel.operators import regions as R
 from geopanel.operators import series as S
 from geopanel.operators import snapshots as SN
+from geopanel.plans import cases
 from geopanel.plans import sql as Q
 from geopanel.sources import tables as TB
 
@@ -114,8 +115,9 @@ WHERE NOT (level = 'county' AND TRY_CAST(geoid AS INTEGER) >= 60000)
 """
 
 
-def map_layer_from(features: DataFrame, values: DataFrame) -> DataFrame:
-    """Per feature: raw value, filled value, the colour range taken before filling, and a label."""
+def map_layer_from(features: DataFrame, values: DataFrame, label=FM.integer_label) -> DataFrame:
+    """Per feature: raw value, filled value, the colour range taken before filling, and a label
+    (``label`` maps the value column to text; whole numbers by default)."""
     layer = features.select("fips", "name").join(values, "fips", "left").withColumn("value", F.col("value").cast("double"))
     limits = X.robust_range(layer, "value")
     filled = X.fill_with_minimum(layer, "value", "filled")
@@ -126,7 +128,7 @@ def map_layer_from(features: DataFrame, values: DataFrame) -> DataFrame:
         "filled",
         limits.select("lo").scalar().alias("lo"),
         limits.select("hi").scalar().alias("hi"),
-        FM.integer_label("value").alias("label"),
+        label("value").alias("label"),
     )
 
 
@@ -147,3 +149,53 @@ SELECT fips, name, value, coalesce(value, (SELECT min(value) FROM layer)) AS fil
        coalesce(format('{{:,}}', CAST(trunc(value) AS BIGINT)), '(unknown)') AS label
 FROM layer CROSS JOIN limits
 """
+
+
+# ---------------------------------------------------------------- county_rate_map
+
+def county_rate_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default map: each county's weekly new cases per 100,000 people on the
+    county panel's latest report date, on its boundary, with the colour range
+    and a two-decimal label.
+
+    The panel is built as for ``build_county_cases``; the latest value per
+    county is one partial aggregate, and the boundary join leaves the
+    strategy to Spark (both sides grow with the number of counties).
+    """
+    regions = R.build_regions(TB.read_table(spark, data_dir, TB.CENSUS))
+    panel = cases.county_case_panel(TB.read_table(spark, data_dir, TB.CASES), regions)
+    latest = S.latest_row(panel, ["fips"], ["confirmed_wk_rate"])
+    values = latest.select("fips", F.col("confirmed_wk_rate").alias("value"))
+    features = load_boundaries(spark, data_dir).where(F.col("level") == "county")
+    return map_layer_from(features, values, label=FM.decimal_label)
+
+
+COUNTY_RATE_MAP_SQL = f"""
+WITH {Q.CASE_LINES_CTE}, {Q.CENSUS_CTE},
+days AS (SELECT DISTINCT date FROM case_lines WHERE date >= DATE '2020-03-22'),
+merged AS (
+    SELECT fips, date,
+           CASE WHEN min(source_line) <> max(source_line) THEN greatest(coalesce(max(confirmed), 0), 0) ELSE max(confirmed) END AS confirmed
+    FROM case_lines WHERE fips IS NOT NULL AND date >= DATE '2020-03-22' GROUP BY fips, date
+),
+panel AS (
+    SELECT r.fips, d.date, r.population, CAST(coalesce(m.confirmed, 0) AS BIGINT) AS confirmed
+    FROM regions r CROSS JOIN days d LEFT JOIN merged m ON m.fips = r.fips AND m.date = d.date
+    WHERE NOT r.is_state
+),
+wk AS (
+    SELECT fips, date,
+           {Q.round2("((confirmed - lag(confirmed, 7) OVER w) / ((date - lag(date, 7) OVER w) / 7) / nullif(CAST(population AS DOUBLE), 0)) * 100000")} AS rate
+    FROM panel WINDOW w AS (PARTITION BY fips ORDER BY date)
+),
+latest AS (SELECT fips, rate AS value FROM wk QUALIFY row_number() OVER (PARTITION BY fips ORDER BY date DESC) = 1),
+layer AS (
+    SELECT b.fips, b.name, CAST(l.value AS DOUBLE) AS value
+    FROM (SELECT TRY_CAST(geoid AS INTEGER) AS fips, name FROM boundary_features
+          WHERE level = 'county' AND NOT (TRY_CAST(geoid AS INTEGER) >= 60000)) b
+    LEFT JOIN latest l USING (fips)
+), {_range_sql('layer')}
+SELECT fips, name, value, coalesce(value, (SELECT min(value) FROM layer)) AS filled, lo, hi,
+       coalesce(format('{{:,.2f}}', value), '(unknown)') AS label
+FROM layer CROSS JOIN limits
+"""
