@@ -287,36 +287,54 @@ def driving_rows(driving: DataFrame) -> DataFrame:
     )
 
 
-def keyed_driving(driving: DataFrame, regions: DataFrame) -> DataFrame:
-    """Driving rows with their census key: states by exact name (the district by its
-    city name), counties by state name and the driving name rules."""
-    rows = driving_rows(driving)
-    day_cols = list(RS.day_columns(driving.columns))
+PLACE = ["geo_type", "region", "sub_region"]
+
+
+def driving_keys(driving: DataFrame, regions: DataFrame) -> DataFrame:
+    """``(geo_type, region, sub_region, fips)``: the census key of each driving place.
+
+    States match by exact name (the district by its city name), counties by
+    state name and the driving name rules.  Only the narrow place columns
+    take part, so the hundreds of day columns never pass through these joins.
+    """
+    rows = driving_rows(driving).select(*PLACE)
     st = R.states(regions).select("fips", "state_name")
     state_rows = rows.where(F.col("geo_type") == "sub-region").join(st, rows["region"] == st["state_name"]).select(
-        "fips", "region", *day_cols
+        *PLACE, "fips"
     )
     district = (
         rows.where((F.col("geo_type") == "city") & (F.col("region") == DRIVING_DISTRICT_CITY))
-        .select(F.lit(K.DISTRICT_STATE_FIPS).cast("int").alias("fips"), "region", *day_cols)
+        .select(*PLACE, F.lit(K.DISTRICT_STATE_FIPS).cast("int").alias("fips"))
         .join(st.select("fips"), "fips", "left_semi")
     )
     cen = R.counties(regions).select("fips", "state_name", "county_name")
     cr = rows.where(F.col("geo_type") == "county").withColumn("_name", N.driving_name("region"))
     county_rows = cr.join(
         cen, (cr["sub_region"] == cen["state_name"]) & (cr["_name"] == cen["county_name"])
-    ).select("fips", "region", *day_cols)
+    ).select(*PLACE, "fips")
     return state_rows.unionByName(district).unionByName(county_rows)
 
 
+def keyed_driving_days(driving: DataFrame, regions: DataFrame) -> DataFrame:
+    """``(fips, region, date, driving_index)``: driving cells of the places that have a census key.
+
+    The wide rows are unpivoted once, straight after the scan; the long cells
+    then join the place-to-key table, which has one row per place (null-safe
+    on ``sub_region``, which is missing on state rows).
+    """
+    long = RS.unpivot_days(driving_rows(driving), PLACE, "driving_index")
+    keys = driving_keys(driving, regions)
+    on = [long[c].eqNullSafe(keys[c]) for c in PLACE]
+    return long.join(keys, on).select(keys["fips"], long["region"], "date", "driving_index")
+
+
 def driving_panel(driving: DataFrame, regions: DataFrame) -> DataFrame:
     """Every census key on every day column: the driving index and its percent change.
 
     If two feed rows match one key, the one with the greatest region text wins,
     so the result does not depend on row order.
     """
-    keyed = keyed_driving(driving, regions)
-    long = RS.unpivot_days(keyed, ["fips", "region"], "driving_index")
+    long = keyed_driving_days(driving, regions)
     one = dedupe.latest_per_key(long, ["fips", "date"], "region", ["driving_index"])
     spark = driving.sparkSession
     days = spark.createDataFrame([(d,) for d in RS.day_columns(driving.columns).values()], "date date")
