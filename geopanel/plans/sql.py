@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference queries (DuckDB dialect).
+"""Shared SQL fragments for the DuckDB statements that cross-check the jobs.
 
 They restate, independently of the DataFrame code, how a raw table becomes
 the typed rows the jobs work on.

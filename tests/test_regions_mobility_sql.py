@@ -1,4 +1,4 @@
-"""Region and activity jobs against their reference SQL."""
+"""Region and activity jobs against independent DuckDB statements."""
 
 from __future__ import annotations
 

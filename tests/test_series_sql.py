@@ -1,4 +1,4 @@
-"""State-series jobs against their reference SQL on the sample tables and the odd tables."""
+"""State-series jobs against independent DuckDB statements on the sample tables and the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Snapshot ingest jobs against their reference SQL."""
+"""Snapshot ingest jobs against independent DuckDB statements."""
 
 from __future__ import annotations
 
