@@ -214,6 +214,70 @@ def stitch_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("fips", "date", "era", *COUNTS)
 
 
+# The stitched series restated: each era's rows on the census-state by report-date grid.
+_SNAPSHOT_MERGE = """
+           CASE WHEN min(source_line) <> max(source_line) THEN greatest(coalesce(max(confirmed), 0), 0) ELSE max(confirmed) END AS confirmed,
+           CASE WHEN min(source_line) <> max(source_line) THEN greatest(coalesce(max(deaths), 0), 0) ELSE max(deaths) END AS deaths,
+           CASE WHEN min(source_line) <> max(source_line) THEN greatest(coalesce(max(recovered), 0), 0) ELSE max(recovered) END AS recovered"""
+
+STITCH_ERAS_SQL = f"""
+WITH {Q.CASE_LINES_CTE}, {Q.CENSUS_CTE},
+states AS (SELECT fips, state_name FROM regions WHERE is_state),
+terr AS (SELECT DISTINCT province_state FROM case_lines WHERE fips BETWEEN 60 AND 78),
+state_postal AS (
+    SELECT sub_region_1 AS state_name, min(substr(iso_3166_2_code, 4, 2)) AS postal
+    FROM mobility_reports
+    WHERE country_region_code = 'US' AND sub_region_1 IS NOT NULL AND sub_region_2 IS NULL
+      AND starts_with(iso_3166_2_code, 'US-') AND length(iso_3166_2_code) >= 5
+    GROUP BY 1
+),
+codes AS (SELECT postal, min(state_name) AS state_name FROM state_postal GROUP BY postal),
+world AS (
+    SELECT l.date, l.confirmed, l.deaths, l.recovered,
+           CASE WHEN l.date < DATE '2020-03-10'
+                THEN coalesce(c.state_name, regexp_replace(l.province_state, '.*, ', ''))
+                ELSE l.province_state END AS state_name
+    FROM case_lines l LEFT JOIN codes c ON c.postal = regexp_replace(l.province_state, '.*, ', '')
+    WHERE l.date < DATE '2020-03-22' AND l.country_region = 'US' AND NOT contains(l.province_state, 'Princess')
+      AND l.province_state NOT IN (SELECT province_state FROM terr)
+),
+world_days AS (SELECT DISTINCT date FROM case_lines WHERE date < DATE '2020-03-22'),
+world_sums AS (SELECT state_name, date, sum(confirmed) AS c, sum(deaths) AS d, sum(recovered) AS r FROM world GROUP BY ALL),
+county_days AS (SELECT DISTINCT date FROM case_lines WHERE date >= DATE '2020-03-22' AND date < DATE '2020-04-12'),
+county_merged AS (
+    SELECT fips, date, {_SNAPSHOT_MERGE}, arg_min_null(province_state, source_line) AS state_name
+    FROM case_lines
+    WHERE fips IS NOT NULL AND date >= DATE '2020-03-22' AND date < DATE '2020-04-12'
+      AND fips IN (SELECT fips FROM regions WHERE NOT is_state)
+    GROUP BY fips, date
+),
+county_sums AS (SELECT state_name, date, sum(confirmed) AS c, sum(deaths) AS d, sum(recovered) AS r FROM county_merged GROUP BY ALL),
+early AS (
+    SELECT s.fips, d.date, x.c, x.d, x.r FROM states s CROSS JOIN world_days d
+    LEFT JOIN world_sums x ON x.state_name = s.state_name AND x.date = d.date
+    UNION ALL
+    SELECT s.fips, d.date, x.c, x.d, x.r FROM states s CROSS JOIN county_days d
+    LEFT JOIN county_sums x ON x.state_name = s.state_name AND x.date = d.date
+),
+state_lines AS (
+    SELECT CAST(fips AS INTEGER) AS fips, {Q.report_date()} AS date, source_line, confirmed, deaths, recovered
+    FROM state_reports
+    WHERE {Q.integral()} AND fips BETWEEN -2147483648 AND 2147483647
+),
+state_era AS (SELECT * FROM state_lines WHERE date IS NOT NULL AND date >= DATE '2020-04-12'),
+state_days AS (SELECT DISTINCT date FROM state_era),
+state_merged AS (SELECT fips, date, {_SNAPSHOT_MERGE} FROM state_era GROUP BY fips, date)
+SELECT fips, date,
+       CASE WHEN date < DATE '2020-03-10' THEN 'world_free_text' WHEN date < DATE '2020-03-22' THEN 'world' ELSE 'county' END AS era,
+       CAST(coalesce(c, 0) AS BIGINT) AS confirmed, CAST(coalesce(d, 0) AS BIGINT) AS deaths,
+       CAST(coalesce(r, 0) AS BIGINT) AS recovered
+FROM early
+UNION ALL
+SELECT s.fips, d.date, 'state' AS era, m.confirmed, m.deaths, m.recovered
+FROM states s CROSS JOIN state_days d LEFT JOIN state_merged m ON m.fips = s.fips AND m.date = d.date
+"""
+
+
 def state_case_panel(stitched: DataFrame, regions: DataFrame) -> DataFrame:
     """State and national panel: counts, tests, hospital measures, changes, rates, active."""
     pop = R.states(regions).select("fips", "population", "pop_change")
