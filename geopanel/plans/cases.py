@@ -23,6 +23,7 @@ from geopanel.operators import series as S
 from geopanel.operators import snapshots as SN
 from geopanel.operators import totals as T
 from geopanel.plans import sql as Q
+from geopanel.plans.series import status_report_from
 from geopanel.plans.snapshots import county_sums_by_state, in_scope_lines, resolve_free_text
 from geopanel.session import scratch_path
 from geopanel.sources import tables as TB
@@ -122,8 +123,8 @@ def build_county_cases(spark: SparkSession, data_dir: str, out_dir: str | None =
     return panel.select(*COUNTY_CASE_COLUMNS)
 
 
-BUILD_COUNTY_CASES_SQL = f"""
-WITH {Q.CASE_LINES_CTE}, {Q.CENSUS_CTE},
+# The county panel's counts on the census-county by report-date grid, as SQL.
+COUNTY_PANEL_CTES = f"""{Q.CASE_LINES_CTE}, {Q.CENSUS_CTE},
 days AS (SELECT DISTINCT date FROM case_lines WHERE date >= DATE '2020-03-22'),
 merged AS (
     SELECT fips, date,
@@ -138,7 +139,10 @@ panel AS (
            CAST(m.recovered AS DOUBLE) AS recovered
     FROM regions r CROSS JOIN days d LEFT JOIN merged m ON m.fips = r.fips AND m.date = d.date
     WHERE NOT r.is_state
-),
+)"""
+
+BUILD_COUNTY_CASES_SQL = f"""
+WITH {COUNTY_PANEL_CTES},
 ch AS (
     SELECT *,
            (confirmed - lag(confirmed) OVER w) / (date - lag(date) OVER w) AS d_confirmed,
@@ -328,3 +332,36 @@ def build_state_cases(spark: SparkSession, data_dir: str, out_dir: str | None =
     if out_dir:
         panel.write.mode("overwrite").parquet(f"{out_dir}/state_cases")
     return panel
+
+
+# ---------------------------------------------------------------- county_status_report
+
+def county_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest status per county: totals, daily change and the dead, recovered and
+    active shares of confirmed, from the county case panel.
+
+    The same report as the state one, over the county panel (every census
+    county on every county-era report day); the latest row per county is one
+    partial aggregate.
+    """
+    raw, regions = TB.read_table(spark, data_dir, TB.CASES), _regions(spark, data_dir)
+    panel = county_case_panel(raw, regions).select("fips", "date", "confirmed", "deaths", "recovered")
+    return status_report_from(panel)
+
+
+COUNTY_STATUS_REPORT_SQL = f"""
+WITH {COUNTY_PANEL_CTES},
+d AS (
+    SELECT *, (confirmed - lag(confirmed) OVER w) / (date - lag(date) OVER w) AS d_confirmed,
+           row_number() OVER (PARTITION BY fips ORDER BY date DESC) AS rn
+    FROM panel WINDOW w AS (PARTITION BY fips ORDER BY date)
+),
+last AS (SELECT *, confirmed - deaths - recovered AS active,
+                recovered IS NOT NULL AND recovered <> 0 AND confirmed - deaths - recovered >= 0 AS visible
+         FROM d WHERE rn = 1)
+SELECT fips, date, confirmed, deaths, recovered, d_confirmed,
+       (deaths / nullif(CAST(confirmed AS DOUBLE), 0)) * 100 AS dead_pct,
+       CASE WHEN visible THEN (recovered / nullif(CAST(confirmed AS DOUBLE), 0)) * 100 END AS recovered_pct,
+       CASE WHEN visible THEN (active / nullif(CAST(confirmed AS DOUBLE), 0)) * 100 END AS active_pct
+FROM last
+"""

@@ -11,6 +11,7 @@ from .compare import assert_frames_match
 CASES = [
     (P.build_county_cases, P.BUILD_COUNTY_CASES_SQL),
     (P.stitch_eras, P.STITCH_ERAS_SQL),
+    (P.county_status_report, P.COUNTY_STATUS_REPORT_SQL),
 ]
 
 
