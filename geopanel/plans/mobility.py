@@ -302,11 +302,12 @@ def driving_keys(driving: DataFrame, regions: DataFrame) -> DataFrame:
     state_rows = rows.where(F.col("geo_type") == "sub-region").join(st, rows["region"] == st["state_name"]).select(
         *PLACE, "fips"
     )
-    district = (
-        rows.where((F.col("geo_type") == "city") & (F.col("region") == DRIVING_DISTRICT_CITY))
-        .select(*PLACE, F.lit(K.DISTRICT_STATE_FIPS).cast("int").alias("fips"))
-        .join(st.select("fips"), "fips", "left_semi")
-    )
+    # The district's city row counts only when the census has the district as a state
+    # (a scalar count, evaluated once).
+    has_district = st.where(F.col("fips") == K.DISTRICT_STATE_FIPS).agg(F.count("*")).scalar() > 0
+    district = rows.where(
+        (F.col("geo_type") == "city") & (F.col("region") == DRIVING_DISTRICT_CITY) & has_district
+    ).select(*PLACE, F.lit(K.DISTRICT_STATE_FIPS).cast("int").alias("fips"))
     cen = R.counties(regions).select("fips", "state_name", "county_name")
     cr = rows.where(F.col("geo_type") == "county").withColumn("_name", N.driving_name("region"))
     county_rows = cr.join(
