@@ -113,9 +113,9 @@ def train(trusted: DataFrame) -> np.ndarray:
 
     Without any text all classes are equally likely.
     """
-    table = probabilities(staged(count_ngrams(trusted), "ngram-counts")).toPandas()
+    table = probabilities(staged(count_ngrams(trusted), "ngram-counts")).toArrow()
     logs = np.empty(1 << BITS * ORDER, np.float32)
-    logs[table["gram"]] = np.log(np.maximum(table["p"], 1e-12))
+    logs[table["gram"].to_numpy()] = np.log(np.maximum(table["p"].to_numpy(), 1e-12))
     return logs
 
 

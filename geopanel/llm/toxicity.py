@@ -55,13 +55,13 @@ def log_count_ratios(training: DataFrame) -> np.ndarray:
 
     counts = training.select("text", "toxic").mapInArrow(count, "feature long, clean long, toxic long")
     totals = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    rows = totals.where(F.col("clean") + F.col("toxic") >= LEAST_TEXTS).toPandas()
+    rows = totals.where(F.col("clean") + F.col("toxic") >= LEAST_TEXTS).toArrow()
     toxic = training.agg(F.count("*"), F.sum("toxic")).first()
     ratios = np.zeros(1 << FEATURE_BITS)
     if len(rows):
         share = lambda seen, all_texts: (seen.to_numpy() + 1) / (all_texts + 2)
         found = np.log(share(rows["toxic"], toxic[1]) / share(rows["clean"], toxic[0] - toxic[1]))
-        ratios[rows["feature"]] = np.where(np.abs(found) >= LEAST_RATIO, found, 0)
+        ratios[rows["feature"].to_numpy()] = np.where(np.abs(found) >= LEAST_RATIO, found, 0)
     return ratios
 
 
@@ -104,7 +104,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [found[telling.value[found]].astype("<i4").tobytes() for found in map(features, batch.column(0).to_pylist())]
+            found = (features(text.as_py()) for text in batch.column(0))
+            own = [grams[telling.value[grams]].astype("<i4").tobytes() for grams in found]
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), batch.column(1)], ["found", "toxic"])
 
     rows = training.select("text", "toxic").mapInArrow(select, "found binary, toxic int").collect()
