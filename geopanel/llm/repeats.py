@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from geopanel.llm.staging import documents
 
 WINDOW = 13
-LEAST_BLOCK = 16 << 20
+LEAST_BLOCK = 8 << 20
 # Odd multipliers modulo 2^64, one over the bytes of a word and one over the words of a window.
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xD1B54A32D192ED03)
