@@ -145,7 +145,8 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE)
     perplexity and is not kept.  Every row of ``docs`` gives one row.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    logs = train(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"))
+    # The trusted documents grow with the corpus, so they are never sent to every executor.
+    logs = train(docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi"))
     scored = staged(perplexity(docs, logs, "lang"), "perplexity")
     trusted = scored.join(trusted_ids, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
