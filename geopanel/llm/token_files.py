@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """Write the set under the new folder ``path``, which all executors reach.
 
     Returns the parts in order: name, bytes of an id, documents, ids, and base.
-    A null text has only its end id.  Repeated doc_ids stay, ordered by text;
+    A null text has only its end id.  Repeated doc_ids stay, ordered by a hash of the text;
     rows without a doc_id are left out, as nothing could find them again.  An
     empty table gives no parts.
 
@@ -52,13 +52,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = rows.repartitionByRange(size // PART_BYTES + 1, "doc_id", "text").sortWithinPartitions("doc_id", "text")
-    token = uuid.uuid4().hex[:8]
+    # Range bounds are sampled from the sort keys, so these must not hold the text itself.
+    keys = ["doc_id", F.xxhash64("text")]
+    ordered = rows.repartitionByRange(size // PART_BYTES + 1, *keys).sortWithinPartitions(*keys)
+    run = uuid.uuid4().hex[:8]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, task = encoder(tokenizer), TaskContext.get()
         width = 2 if max(own.library.get_vocab_size() - 1, end_id) < 1 << 16 else 4
-        name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}-{token}"
+        name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}-{run}"
         system, folder = _location(path)
         ending = np.array([end_id], f"<u{width}").tobytes()
         ids, lengths, out = [], [], None
