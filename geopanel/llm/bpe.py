@@ -13,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from bisect import bisect_right
 from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,6 +40,8 @@ _PRINTS = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHERS = [byte for byte in range(256) if byte not in _PRINTS]
 BYTE_CHARS = "".join(chr(b if b in _PRINTS else 256 + _OTHERS.index(b)) for b in range(256))
 
+# How far beyond its end a piece depends on the text: a quote is part of 're if two letters follow.
+AHEAD = 2
 KEPT_PIECES = 400_000
 KEPT_CHUNKS = 10_000
 WINDOW = 16
@@ -105,35 +108,42 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The codes of ``text``, piece by piece."""
-        return b"".join(map(self.piece, PIECE.findall(text))) if self._usual(text) else self._library(text)
+        return self._pieces(text) if self._usual(text) else self._library(text)
+
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self.piece, PIECE.findall(text)))
 
     def _chunk(self, text: str) -> tuple[bytes, dict[int, int], str]:
-        """Codes of all pieces but the last, where each piece begins in text and codes, and the last piece."""
+        """The codes of ``text`` up to its open end, where each piece begins in text and codes, and the open end.
+
+        What follows can change a piece that ends within ``AHEAD`` characters of the chunk's end.
+        """
         pieces = PIECE.findall(text)
-        codes = [self.piece(piece) for piece in pieces[:-1]]
-        starts = dict(zip(accumulate(map(len, pieces[:-1]), initial=0), accumulate(map(len, codes), initial=0)))
-        return b"".join(codes), starts, pieces[-1]
+        ends = [0, *accumulate(map(len, pieces))]
+        closed = bisect_right(ends, max(0, len(text) - AHEAD)) - 1
+        codes = [self.piece(piece) for piece in pieces[:closed]]
+        starts = dict(zip(ends, accumulate(map(len, codes), initial=0)))
+        return b"".join(codes), starts, text[ends[closed]:]
 
     def encode_chunks(self, text: str) -> bytes:
         """The codes of ``text``, with chunks that were seen before taken as they were encoded then."""
         if not text or not self._usual(text):
             return self._library(text)
-        out, open_piece = [], ""
+        out, open_end = [], ""
         for chunk in cut(text):
-            codes, starts, last = self.chunk(chunk)
-            joined, at = open_piece + chunk, 0
-            # A chunk's last piece may go on in the next chunk, so it is left open.
-            while (begin := starts.get(at - len(open_piece))) is None:
-                end = PIECE.match(joined, at).end()
-                if end == len(joined):
-                    last = joined[at:]
+            codes, starts, rest = self.chunk(chunk)
+            joined, at = open_end + chunk, 0
+            while (begin := starts.get(at - len(open_end))) is None:
+                end = PIECE.match(joined, at).end() if at < len(joined) else at
+                if end > len(joined) - AHEAD:
+                    rest = joined[at:]
                     break
                 out.append(self.piece(joined[at:end]))
                 at = end
             else:
                 out.append(codes[begin:])
-            open_piece = last
-        return b"".join([*out, self.piece(open_piece)])
+            open_end = rest
+        return b"".join([*out, self._pieces(open_end)])
 
     def decode(self, codes: bytes) -> str:
         """The text of ``codes``, special tokens included; bytes that are no UTF-8 become U+FFFD."""
