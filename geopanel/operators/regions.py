@@ -159,7 +159,7 @@ def audit_county_match(
     equals census_names - feed_names: a county absent from the feed passes,
     while a feed name that matches no county fails.  ``details`` lists each
     unmatched census county (kind ``census``) and each feed name matching no
-    county (kind ``feed``).
+    county (kind ``feed``), those in no census state included.
     """
     st = states(regions).select("state_name")
     cen = county_match_keys(regions, census_rule)
@@ -168,9 +168,7 @@ def audit_county_match(
         .distinct()
     )
     census_only = cen.join(fd, ["state_name", "match_name"], "left_anti")
-    feed_only = fd.join(cen.select("state_name", "match_name"), ["state_name", "match_name"], "left_anti").join(
-        st, "state_name", "left_semi"
-    )
+    feed_only = fd.join(cen.select("state_name", "match_name"), ["state_name", "match_name"], "left_anti")
     cen_counts = cen.groupBy("state_name").agg(F.count_distinct("match_name").alias("census_names"))
     fd_counts = fd.groupBy("state_name").agg(F.count("*").alias("feed_names"))
     un_counts = census_only.groupBy("state_name").agg(F.count("*").alias("unmatched"))

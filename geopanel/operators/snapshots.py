@@ -6,7 +6,7 @@ date.  Copies of a line (the same file and line number) are one line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopanel.functions import dates as D
@@ -45,11 +45,12 @@ def with_report_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date", D.report_date("snapshot_file"))
 
 
-def typed_case_lines(raw: DataFrame) -> DataFrame:
+def typed_case_lines(raw: DataFrame, dated: bool = True) -> DataFrame:
     """Case lines with the report date and the integral key, copies kept.
 
     ``fips`` is the integer key when the double is integral (any int value),
-    else NULL.  Lines of files without a valid date are dropped.  This is a
+    else NULL.  Lines of files without a valid date are dropped, unless
+    ``dated`` is false.  This is a
     narrow projection with no shuffle: use it where the next step ignores
     copies of a line (maxima, minima, picks by line number, distinct lists),
     so the whole feed is not shuffled only to drop copies.
@@ -61,19 +62,23 @@ def typed_case_lines(raw: DataFrame) -> DataFrame:
         K.integral_key("fips").alias("fips"),
         *CASE_LINE_COLUMNS,
     )
-    return typed.where(F.col("date").isNotNull())
+    return typed.where(F.col("date").isNotNull()) if dated else typed
 
 
-def case_lines(raw: DataFrame) -> DataFrame:
+def case_lines(raw: DataFrame, keep: Column | None = None, dated: bool = True) -> DataFrame:
     """Distinct case lines (copies of one file line count once), typed as in
-    :func:`typed_case_lines`.  Needed before any count or sum over lines."""
-    return dedupe.distinct_lines(typed_case_lines(raw))
+    :func:`typed_case_lines`.  Needed before any count or sum over lines.
+
+    Copies are equal, so ``keep`` filters lines before they are compared:
+    only lines that count are shuffled, and the filter reaches the scan."""
+    typed = typed_case_lines(raw, dated)
+    return dedupe.distinct_lines(typed if keep is None else typed.where(keep))
 
 
 def county_era_lines(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Keyed case lines from the county era onwards; ``distinct=False`` keeps copies."""
-    lines = case_lines(raw) if distinct else typed_case_lines(raw)
-    return lines.where(F.col("fips").isNotNull() & (F.col("date") >= F.lit(D.COUNTY_ERA_START).cast("date")))
+    keyed = F.col("fips").isNotNull() & (F.col("date") >= F.lit(D.COUNTY_ERA_START).cast("date"))
+    return case_lines(raw, keyed) if distinct else typed_case_lines(raw).where(keyed)
 
 
 def report_days(lines: DataFrame, since: str | None = None) -> DataFrame:

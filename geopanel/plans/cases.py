@@ -24,8 +24,9 @@ from geopanel.operators import snapshots as SN
 from geopanel.operators import totals as T
 from geopanel.plans import sql as Q
 from geopanel.plans.series import status_report_from
-from geopanel.plans.snapshots import county_sums_by_state, in_scope_lines, resolve_free_text
+from geopanel.plans.snapshots import county_sums_by_state, in_scope_lines, resolve_free_text, us_on_land
 from geopanel.session import scratch_path
+from geopanel.sources import store
 from geopanel.sources import tables as TB
 
 COUNTS = ("confirmed", "deaths", "recovered")
@@ -90,7 +91,7 @@ def unmatched_case_keys(raw_cases: DataFrame, regions: DataFrame) -> DataFrame:
     """County-era keys in the feed that match no census county, with their line counts."""
     lines = SN.county_era_lines(raw_cases)
     keys = lines.groupBy("fips").agg(F.count("*").alias("lines"), F.min("province_state").alias("province_state"))
-    return keys.join(R.counties(regions).select("fips"), "fips", "left_anti").where(F.col("fips") > K.STATE_KEY_LIMIT)
+    return keys.join(R.counties(regions).select("fips"), "fips", "left_anti")
 
 
 COUNTY_CASE_COLUMNS = (
@@ -112,14 +113,13 @@ COUNTY_CASE_COLUMNS = (
 def build_county_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily county case panel from the county-era snapshots.
 
-    With ``out_dir`` the full panel is written clustered by fips and date,
-    with the feed keys that match no county beside it.
+    The full panel is written to ``county_cases``, and the feed keys that match
+    no county to ``county_cases_unmatched``.
     """
+    out_dir = out_dir or scratch_path(spark, "county-cases")
     raw, regions = TB.read_table(spark, data_dir, TB.CASES), _regions(spark, data_dir)
-    panel = county_case_panel(raw, regions)
-    if out_dir:
-        unmatched_case_keys(raw, regions).write.mode("overwrite").parquet(f"{out_dir}/county_cases_unmatched")
-        panel.write.mode("overwrite").parquet(f"{out_dir}/county_cases")
+    store.stored(unmatched_case_keys(raw, regions), f"{out_dir}/county_cases_unmatched")
+    panel = store.stored(county_case_panel(raw, regions), f"{out_dir}/county_cases")
     return panel.select(*COUNTY_CASE_COLUMNS)
 
 
@@ -172,13 +172,12 @@ def stitched_state_counts(raw_cases: DataFrame, raw_states: DataFrame, regions:
       the six extra state measures (missing before this era).
     """
     states = R.states(regions).select("fips", "state_name")
-    lines = SN.case_lines(raw_cases)
     typed = SN.typed_case_lines(raw_cases)
     county_start = F.lit(D.COUNTY_ERA_START).cast("date")
     state_start = F.lit(D.STATE_FILE_ERA_START).cast("date")
     free_end = F.lit(D.FREE_TEXT_ERA_END).cast("date")
 
-    world = in_scope_lines(lines.where(F.col("date") < county_start), typed)
+    world = in_scope_lines(SN.case_lines(raw_cases, us_on_land() & (F.col("date") < county_start)), typed)
     postal = R.postal_codes(activity).groupBy("postal").agg(F.min("state_name").alias("state_name"))
     world = resolve_free_text(world, postal).withColumn(
         "state", F.when(F.col("date") < free_end, F.col("state")).otherwise(F.col("province_state"))

@@ -14,6 +14,8 @@ from geopanel.functions import dates as D
 from geopanel.functions import numbers as M
 from geopanel.operators import regions as R
 from geopanel.operators import series as S
+from geopanel.session import scratch_path
+from geopanel.sources import store
 from geopanel.sources import tables as TB
 
 PEAK_COLUMNS = [f"peak_{k}_day_{b}" for k in ("bed", "icu_bed", "vent") for b in ("mean", "lower", "upper")]
@@ -65,8 +67,13 @@ def invalid_date_texts(summary: DataFrame) -> DataFrame:
     return summary.select("location_name", F.inline(cells)).where(D.invalid_date_text("text"))
 
 
-def parse_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21 peak and policy date texts parsed to dates, with a count of invalid texts per row."""
+def parse_date_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 21 peak and policy date texts parsed to dates, with a count of invalid texts per row.
+
+    The invalid texts themselves are written to ``invalid_dates``.
+    """
+    out_dir = out_dir or scratch_path(spark, "dates")
+    store.stored(invalid_date_texts(_summary(spark, data_dir)), f"{out_dir}/invalid_dates")
     return parsed_dates(_summary(spark, data_dir)).select("location_name", "peak_bed_day_upper", "stay_home_start_date", "invalid")
 
 
@@ -96,12 +103,11 @@ def capacity_table(summary: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def build_capacity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-state hospital capacity and peak dates; with ``out_dir``, written with an invalid-date report."""
+    """Per-state hospital capacity and peak dates, written to ``capacity``, with invalid date texts beside it."""
+    out_dir = out_dir or scratch_path(spark, "capacity")
     summary = _summary(spark, data_dir)
-    cap = capacity_table(summary, _regions(spark, data_dir))
-    if out_dir:
-        invalid_date_texts(summary).write.mode("overwrite").parquet(f"{out_dir}/capacity_invalid_dates")
-        cap.write.mode("overwrite").parquet(f"{out_dir}/capacity")
+    store.stored(invalid_date_texts(summary), f"{out_dir}/capacity_invalid_dates")
+    cap = store.stored(capacity_table(summary, _regions(spark, data_dir)), f"{out_dir}/capacity")
     return cap.select(
         "fips", "state_name", "peak_bed_day_mean", "peak_icu_bed_day_mean", "peak_vent_day_mean", *CAPACITY_COLUMNS
     )
@@ -229,14 +235,13 @@ def missing_forecast_states(forecast: DataFrame, regions: DataFrame) -> DataFram
 def build_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-state daily forecast of hospital load bands.
 
-    With ``out_dir`` the table is written with the list of states that have no
-    forecast rows.
+    The table is written to ``forecast``, and the states that have no forecast
+    rows to ``forecast_missing_states``.
     """
+    out_dir = out_dir or scratch_path(spark, "forecast")
     forecast, regions = _forecast(spark, data_dir), _regions(spark, data_dir)
-    table = forecast_table(forecast, regions)
-    if out_dir:
-        missing_forecast_states(forecast, regions).write.mode("overwrite").parquet(f"{out_dir}/forecast_missing_states")
-        table.write.mode("overwrite").parquet(f"{out_dir}/forecast")
+    store.stored(missing_forecast_states(forecast, regions), f"{out_dir}/forecast_missing_states")
+    table = store.stored(forecast_table(forecast, regions), f"{out_dir}/forecast")
     out = [F.col("fips"), F.col("date")]
     for b in ("allbed", "ICUbed", "InvVen", "admis"):
         out += [F.col(f"{b}_{s}").alias(f"{b.lower()}_{s}") for s in ("mean", "lower", "upper")]

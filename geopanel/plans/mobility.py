@@ -22,7 +22,8 @@ from geopanel.operators import regions as R
 from geopanel.operators import reshape as RS
 from geopanel.plans import sql as Q
 from geopanel.plans.regions import district_as_county
-from geopanel.sources import packed
+from geopanel.session import scratch_path
+from geopanel.sources import packed, store
 from geopanel.sources import tables as TB
 
 ACTIVITY_MEASURES = {
@@ -87,26 +88,32 @@ def activity_panel(activity: DataFrame, regions: DataFrame) -> DataFrame:
     return dense.select("fips", "date", *[F.col(src).alias(dst) for src, dst in ACTIVITY_MEASURES.items()])
 
 
+def store_audit(audit: tuple[DataFrame, DataFrame], path: str, strict: bool) -> None:
+    """Write a name audit to ``path`` and the unmatched names beside it; with ``strict``, raise if it failed."""
+    summary, details = audit
+    store.stored(details, f"{path}_names")
+    if not store.stored(summary, path).where("NOT ok").isEmpty() and strict:
+        raise ValueError(f"names in the feed match no census county; see {path}_names")
+
+
+def store_levels(panel: DataFrame, path: str) -> DataFrame:
+    """Write the state and the county table in one pass, as partitions of ``path``, and read both back."""
+    level = F.when(F.col("fips") < K.STATE_KEY_LIMIT, "state").otherwise("county")
+    panel.withColumn("level", level).write.mode("overwrite").partitionBy("level").parquet(path)
+    return panel.sparkSession.read.parquet(path).select(panel.columns)
+
+
 def build_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Dense state and county activity panels of six percent-change measures.
 
-    With ``out_dir`` the county-name audit (summary and unmatched names) and
-    the state and county tables are written; with ``strict`` a failed audit
-    raises before any table is written.  Returns the combined panel.
+    The county-name audit and the unmatched names are written first; with
+    ``strict`` a failed audit raises before the panel is written.
     """
+    out_dir = out_dir or scratch_path(spark, "activity")
     activity, regions = _activity(spark, data_dir), _regions(spark, data_dir)
-    panel = activity_panel(activity, regions)
-    if out_dir:
-        summary, details = R.audit_county_match(regions, R.activity_county_rows(activity), "sub_region_1", "sub_region_2")
-        summary.write.mode("overwrite").parquet(f"{out_dir}/activity_audit")
-        details.write.mode("overwrite").parquet(f"{out_dir}/activity_audit_names")
-        if strict and spark.read.parquet(f"{out_dir}/activity_audit").where(~F.col("ok")).limit(1).count():
-            raise ValueError("activity county names match no census county; see activity_audit_names")
-        levels = regions.select("fips", "level")
-        out = panel.join(levels, "fips")
-        out.where(F.col("level") == "state").drop("level").write.mode("overwrite").parquet(f"{out_dir}/activity_state")
-        out.where(F.col("level") == "county").drop("level").write.mode("overwrite").parquet(f"{out_dir}/activity_county")
-    return panel
+    audit = R.audit_county_match(regions, R.activity_county_rows(activity), "sub_region_1", "sub_region_2")
+    store_audit(audit, f"{out_dir}/activity_audit", strict)
+    return store_levels(activity_panel(activity, regions), f"{out_dir}/activity")
 
 
 _CEN_NORM = (
@@ -216,12 +223,12 @@ def county_parks_series(activity: DataFrame) -> DataFrame:
 
 
 def export_packed_series(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Each county's parks series as bracketed text lists; with ``out_path``, one CSV line per region."""
+    """Each county's parks series as bracketed text lists, written as CSV with one line per region."""
+    out_path = out_path or scratch_path(spark, "packed-series")
     series = county_parks_series(_activity(spark, data_dir))
     text = packed.to_packed_text(RS.pack_series(series, ["fips"], "date", ["parks"]), ["dates", "parks"], date_lists=["dates"])
-    if out_path:
-        packed.write_packed_csv(text, out_path)
-    return text
+    packed.write_packed_csv(text, out_path)
+    return spark.read.option("header", True).schema(text.schema).csv(out_path)
 
 
 EXPORT_PACKED_SERIES_SQL = """
@@ -346,25 +353,17 @@ def driving_panel(driving: DataFrame, regions: DataFrame) -> DataFrame:
 def build_driving(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """State and county driving panels rebased to percent change from baseline.
 
-    With ``out_dir`` the county-name audit and the state and county tables are
-    written; with ``strict`` a failed audit raises before any table is written.
+    The county-name audit and the unmatched names are written first; with
+    ``strict`` a failed audit raises before the panel is written.
     """
+    out_dir = out_dir or scratch_path(spark, "driving")
     driving, regions = _driving(spark, data_dir), _regions(spark, data_dir)
-    panel = driving_panel(driving, regions)
-    if out_dir:
-        feed = driving_rows(driving).where(F.col("geo_type") == "county")
-        summary, details = R.audit_county_match(
-            regions, feed, "sub_region", "region", census_rule=lambda c: c, feed_rule=N.driving_name
-        )
-        summary.write.mode("overwrite").parquet(f"{out_dir}/driving_audit")
-        details.write.mode("overwrite").parquet(f"{out_dir}/driving_audit_names")
-        if strict and spark.read.parquet(f"{out_dir}/driving_audit").where(~F.col("ok")).limit(1).count():
-            raise ValueError("driving county names match no census county; see driving_audit_names")
-        levels = regions.select("fips", "level")
-        out = panel.join(levels, "fips")
-        out.where(F.col("level") == "state").drop("level").write.mode("overwrite").parquet(f"{out_dir}/driving_state")
-        out.where(F.col("level") == "county").drop("level").write.mode("overwrite").parquet(f"{out_dir}/driving_county")
-    return panel
+    feed = driving_rows(driving).where(F.col("geo_type") == "county")
+    audit = R.audit_county_match(
+        regions, feed, "sub_region", "region", census_rule=lambda c: c, feed_rule=N.driving_name
+    )
+    store_audit(audit, f"{out_dir}/driving_audit", strict)
+    return store_levels(driving_panel(driving, regions), f"{out_dir}/driving")
 
 
 def unpivot_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.plans import cases, hospital, mobility, regions, rt, snapshots
 from geopanel.session import scratch_path
+from geopanel.sources.store import read_if_present
 
 STATUS_SCHEMA = "feed string, status string, path string, run_id string, finished string, error string"
 
@@ -40,11 +41,9 @@ FEEDS: list[tuple[str, Callable, bool]] = [
 
 
 def read_current(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The current-output table of earlier runs, or None before the first run."""
-    try:
-        return spark.read.parquet(f"{out_dir}/current")
-    except Exception:
-        return None
+    """Where the last complete run left each feed's output, or None before the first run."""
+    runs = read_if_present(spark, f"{out_dir}/current")
+    return None if runs is None else runs.where(F.col("run_id") == runs.agg(F.max("run_id")).scalar())
 
 
 def _build_one(spark: SparkSession, data_dir: str, run_dir: str, name: str, build: Callable, fail: set[str] | None) -> str:
@@ -65,7 +64,7 @@ def refresh_all(
     """Rebuild every curated table from the raw feeds under ``data_dir``.
 
     Returns the status table: one row per feed with ``ok`` or
-    ``kept_previous`` and the folder now current.  ``out_dir`` defaults to a
+    ``kept_previous``, or ``failed`` where there is nothing to keep, and the folder now current.  ``out_dir`` defaults to a
     fresh folder under the session's checkpoint folder.  ``fail`` names
     feeds to treat as failed, to exercise the keep-previous path.
 
@@ -84,22 +83,25 @@ def refresh_all(
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {name: pool.submit(_build_one, spark, data_dir, run_dir, name, build, fail) for name, build, _ in FEEDS}
-        wait(futures.values())
+        must = {futures[name]: name for name, _, may_keep in FEEDS if not may_keep}
+        for future in as_completed(futures.values()):
+            if future in must and not future.cancelled() and future.exception() is not None:
+                pool.shutdown(wait=False, cancel_futures=True)
+                raise future.exception()
 
     status = []
-    for name, _build, may_keep in FEEDS:
-        exc = futures[name].exception()
-        if exc is None:
+    for name, _build, _may_keep in FEEDS:
+        error = futures[name].exception()
+        if error is None:
             status.append((name, "ok", futures[name].result(), run_id, _now(), None))
-        elif may_keep:
-            status.append((name, "kept_previous", prev_paths.get(name), run_id, _now(), str(exc)[:500]))
         else:
-            raise exc
+            kept = "kept_previous" if name in prev_paths else "failed"
+            status.append((name, kept, prev_paths.get(name), run_id, _now(), str(error)))
 
     table = spark.createDataFrame(status, STATUS_SCHEMA)
-    table.coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/_status")
-    spark.read.parquet(f"{run_dir}/_status").write.mode("overwrite").parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/current")
+    # Appending one file leaves the rows of earlier runs in place, whatever happens meanwhile.
+    table.coalesce(1).write.mode("append").parquet(f"{out}/current")
+    return read_current(spark, out)
 
 
 def _now() -> str:

@@ -9,6 +9,8 @@ from geopanel.functions import keys as K
 from geopanel.functions import names as N
 from geopanel.operators import regions as R
 from geopanel.plans import sql as Q
+from geopanel.session import scratch_path
+from geopanel.sources import store
 from geopanel.sources import tables as TB
 
 
@@ -27,11 +29,9 @@ def load_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- build_regions
 
 def build_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The region dimension: states and counties with population and growth."""
-    out = load_regions(spark, data_dir)
-    if out_dir:
-        out.write.mode("overwrite").parquet(f"{out_dir}/regions")
-    return out
+    """The region dimension: states and counties with population and growth, written to ``regions``."""
+    out_dir = out_dir or scratch_path(spark, "regions")
+    return store.stored(load_regions(spark, data_dir), f"{out_dir}/regions")
 
 
 BUILD_REGIONS_SQL = """
@@ -174,9 +174,14 @@ FROM cen LEFT JOIN feed ON feed.sub_region_1 = cen.state_name AND feed.m = cen.m
 """
 
 
-def audit_county_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per census state, whether the activity feed's county names match census counties."""
-    summary, _ = audit_county_match_with_details(spark, data_dir)
+def audit_county_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per census state, whether the activity feed's county names match census counties.
+
+    The unmatched names of both sides are written to ``unmatched_names``.
+    """
+    out_dir = out_dir or scratch_path(spark, "county-match")
+    summary, details = audit_county_match_with_details(spark, data_dir)
+    store.stored(details, f"{out_dir}/unmatched_names")
     return summary
 
 

@@ -7,7 +7,7 @@ only key that identifies a line across repeated deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.functions import dates as D
@@ -19,6 +19,7 @@ from geopanel.operators import regions as R
 from geopanel.operators import snapshots as SN
 from geopanel.operators import totals as T
 from geopanel.plans import sql as Q
+from geopanel.session import scratch_path
 from geopanel.sources import store
 from geopanel.sources import tables as TB
 
@@ -73,13 +74,17 @@ def typed_case_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_case_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed case snapshot table; with ``out_dir``, also write it partitioned by
-    report date and write quarantined lines beside it."""
+    """The typed case snapshot table, written partitioned by report date.
+
+    Lines of files without a valid date are written beside it, to
+    ``case_snapshots_quarantine``.  ``out_dir`` defaults to a fresh folder
+    under the session's checkpoint folder, as for all jobs that build tables.
+    """
+    out_dir = out_dir or scratch_path(spark, "case-snapshots")
     good, bad = typed_case_snapshots(_cases(spark, data_dir))
-    if out_dir:
-        store.write_table(good, f"{out_dir}/case_snapshots", partition_by=["report_date"], sort_by=["source_line"])
-        store.write_table(bad, f"{out_dir}/case_snapshots_quarantine")
-    return good
+    store.write_table(good, f"{out_dir}/case_snapshots", partition_by=["report_date"], sort_by=["source_line"])
+    store.write_table(bad, f"{out_dir}/case_snapshots_quarantine")
+    return spark.read.schema(good.schema).parquet(f"{out_dir}/case_snapshots").select(good.columns)
 
 
 INGEST_CASE_SNAPSHOTS_SQL = f"""
@@ -115,11 +120,11 @@ def typed_state_snapshots(raw: DataFrame) -> DataFrame:
 
 
 def ingest_state_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed state snapshot table; with ``out_dir``, also write it partitioned by report date."""
+    """The typed state snapshot table, written partitioned by report date."""
+    out_dir = out_dir or scratch_path(spark, "state-snapshots")
     out = typed_state_snapshots(_states(spark, data_dir))
-    if out_dir:
-        store.write_table(out, f"{out_dir}/state_snapshots", partition_by=["report_date"], sort_by=["source_line"])
-    return out
+    store.write_table(out, f"{out_dir}/state_snapshots", partition_by=["report_date"], sort_by=["source_line"])
+    return spark.read.schema(out.schema).parquet(f"{out_dir}/state_snapshots").select(out.columns)
 
 
 INGEST_STATE_SNAPSHOTS_SQL = f"""
@@ -233,13 +238,18 @@ def territory_names(lines: DataFrame) -> DataFrame:
     )
 
 
+def us_on_land() -> Column:
+    """US lines that are no cruise ship."""
+    return (F.col("country_region") == "US") & ~F.col("province_state").contains("Princess")
+
+
 def in_scope_lines(lines: DataFrame, all_lines: DataFrame | None = None) -> DataFrame:
     """US lines that are not cruise ships and not territories (case-sensitive).
 
     Territory names are learnt from ``all_lines`` (default ``lines``): early
     files carry no keys, so pass the whole feed when filtering an early slice.
     """
-    us = lines.where((F.col("country_region") == "US") & ~F.col("province_state").contains("Princess"))
+    us = lines.where(us_on_land())
     terr = territory_names(lines if all_lines is None else all_lines)
     return us.join(terr, us["province_state"] == terr["_territory"], "left_anti")
 
@@ -247,14 +257,15 @@ def in_scope_lines(lines: DataFrame, all_lines: DataFrame | None = None) -> Data
 def filter_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-scope US case lines: no cruise ships, territories or foreign rows."""
     raw = _cases(spark, data_dir)
-    return in_scope_lines(SN.case_lines(raw), SN.typed_case_lines(raw)).select("snapshot_file", "source_line")
+    lines = SN.case_lines(raw, us_on_land(), dated=False)
+    return in_scope_lines(lines, SN.typed_case_lines(raw, dated=False)).select("snapshot_file", "source_line")
 
 
 FILTER_SCOPE_SQL = f"""
 WITH {Q.CASE_LINES_CTE},
 terr AS (SELECT DISTINCT province_state FROM case_lines WHERE fips BETWEEN 60 AND 78)
 SELECT snapshot_file, source_line FROM case_lines
-WHERE date IS NOT NULL AND country_region = 'US' AND NOT contains(province_state, 'Princess')
+WHERE country_region = 'US' AND NOT contains(province_state, 'Princess')
   AND province_state NOT IN (SELECT province_state FROM terr)
 """
 
@@ -373,7 +384,7 @@ def conform_to_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every census county on every county-era report date, with its number of lines."""
     raw = _cases(spark, data_dir)
     days = SN.report_days(SN.typed_case_lines(raw), D.COUNTY_ERA_START)
-    return conform_lines(SN.case_lines(raw), R.counties(_regions(spark, data_dir)), days)
+    return conform_lines(SN.county_era_lines(raw), R.counties(_regions(spark, data_dir)), days)
 
 
 CONFORM_TO_REGIONS_SQL = f"""
@@ -390,9 +401,8 @@ WHERE NOT r.is_state
 
 def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population and its yearly change for each keyed US case line."""
-    lines = SN.case_lines(_cases(spark, data_dir)).where(
-        (F.col("country_region") == "US") & F.col("fips").isNotNull()
-    )
+    keyed = (F.col("country_region") == "US") & F.col("fips").isNotNull()
+    lines = SN.case_lines(_cases(spark, data_dir), keyed, dated=False)
     pop = _regions(spark, data_dir).select("fips", "population", "pop_change")
     return lines.join(pop, "fips", "left").select(
         "snapshot_file", "source_line", "fips", "population", "pop_change"
@@ -403,7 +413,7 @@ ATTACH_POPULATION_SQL = f"""
 WITH {Q.CASE_LINES_CTE}, {Q.CENSUS_CTE}
 SELECT l.snapshot_file, l.source_line, l.fips, r.population, r.pop_change
 FROM case_lines l LEFT JOIN regions r USING (fips)
-WHERE l.country_region = 'US' AND l.fips IS NOT NULL AND l.date IS NOT NULL
+WHERE l.country_region = 'US' AND l.fips IS NOT NULL
 """
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,5 +40,21 @@ def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str], mode: str = "
     df.orderBy(*sort_by).write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to ``path`` and read back, so that it is computed once."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing was written yet.  Any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

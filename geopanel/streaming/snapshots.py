@@ -21,17 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from geopanel.plans.snapshots import typed_case_snapshots
+from geopanel.sources.store import read_if_present
 
 KEY = ["report_date", "source_line"]
 
 
-def _existing(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir).select(*KEY)
-    except Exception:
-        return None
-
-
 def append_batch(batch: DataFrame, table_dir: str, quarantine_dir: str | None = None) -> None:
     """Type one batch of raw lines and append the lines the table does not hold yet.
 
@@ -40,10 +34,11 @@ def append_batch(batch: DataFrame, table_dir: str, quarantine_dir: str | None =
     """
     spark = batch.sparkSession
     good, bad = typed_case_snapshots(batch)
-    existing = _existing(spark, table_dir)
+    existing = read_if_present(spark, table_dir)
     if existing is not None:
-        dates = good.select("report_date").distinct()
-        known = existing.join(F.broadcast(dates), "report_date", "left_semi")
+        # One value for each day in the batch, so that only the folders of these days are read.
+        dates = [row["report_date"] for row in good.select("report_date").distinct().collect()]
+        known = existing.where(F.col("report_date").isin(dates)).select(*KEY)
         good = good.join(known, KEY, "left_anti")
     good.hint("rebalance", "report_date").write.mode("append").partitionBy("report_date").parquet(table_dir)
     if quarantine_dir:

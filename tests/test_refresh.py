@@ -35,4 +35,7 @@ def test_refresh_keeps_previous_forecast_and_stops_on_other_failures(spark, smal
 
     with pytest.raises(RuntimeError, match="rt marked as failed"):
         refresh.refresh_all(spark, small_dir, out, fail={"rt"})
-    assert _status(spark.read.parquet(f"{out}/current")) == second
+    assert _status(refresh.read_current(spark, out)) == second
+
+    fresh = tempfile.mkdtemp(prefix="refresh-")
+    assert _status(refresh.refresh_all(spark, small_dir, fresh, fail={"forecast"}))["forecast"] == ("failed", None)
