@@ -1,6 +1,6 @@
 """Removing repeated rows and choosing one row per key.
 
-All of these are single hash aggregates, so Spark combines rows map-side
+All of these are single aggregates, so Spark combines rows map-side
 before the shuffle: a key, or a group of copied lines, holding a large share
 of the input is reduced to one partial row per task before it moves.
 """
