@@ -293,3 +293,49 @@ WITH t AS (
 )
 SELECT * FROM t WHERE date > (SELECT max(date) FROM t t2 WHERE t2.fips = t.fips) - INTERVAL 180 DAY
 """
+
+
+# ---------------------------------------------------------------- build_forecast_bands
+
+# Each forecast metric's mean, lower and upper column; counted tests have no bounds.
+BAND_COLUMNS = {
+    **{b: (f"{b}_mean", f"{b}_lower", f"{b}_upper") for b in (
+        "allbed", "ICUbed", "InvVen", "deaths", "admis", "newICU", "totdea", "est_infections"
+    )},
+    **{f"{b}_smoothed": (f"{b}_mean_smoothed", f"{b}_lower_smoothed", f"{b}_upper_smoothed") for b in ("deaths", "totdea")},
+    "total_tests": ("total_tests", None, None),
+}
+BAND_CAPACITY = {"allbed": "all_bed_capacity", "ICUbed": "icu_bed_capacity"}
+
+
+def forecast_bands(forecast: DataFrame, summary: DataFrame, regions: DataFrame) -> DataFrame:
+    """One row per forecast row of a census state and metric; repeated rows stay."""
+    st = R.states(regions).select("fips", F.col("state_name").alias("location_name"))
+    beds = summary.select("location_name", *BAND_CAPACITY.values()).distinct()
+    rows = forecast.join(st, "location_name").join(beds, "location_name", "left")
+
+    def number(column: str | None):
+        return (F.col(column) if column else F.lit(None)).cast("double")
+
+    cells = []
+    for metric, columns in BAND_COLUMNS.items():
+        cells += [F.lit(metric), *map(number, columns), number(BAND_CAPACITY.get(metric))]
+    bands = F.stack(F.lit(len(BAND_COLUMNS)), *cells).alias("metric", "mean", "lower", "upper", "capacity")
+    return rows.select("fips", D.iso_date("date").alias("date"), bands)
+
+
+def build_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast band of every hospital metric per state and day, with bed capacity where it has one."""
+    return forecast_bands(_forecast(spark, data_dir), _summary(spark, data_dir), _regions(spark, data_dir))
+
+
+BUILD_FORECAST_BANDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT c.state_code AS fips, {_iso_sql('f.date')} AS date, '{metric}' AS metric,
+       CAST(f.{mean} AS DOUBLE) AS mean, CAST({lower and 'f.' + lower or 'NULL'} AS DOUBLE) AS lower,
+       CAST({upper and 'f.' + upper or 'NULL'} AS DOUBLE) AS upper,
+       CAST({metric in BAND_CAPACITY and 's.' + BAND_CAPACITY[metric] or 'NULL'} AS DOUBLE) AS capacity
+FROM hospital_forecast f JOIN census_population c ON c.county_code = 0 AND c.state_name = f.location_name
+LEFT JOIN (SELECT DISTINCT location_name, all_bed_capacity, icu_bed_capacity FROM hospital_summary) s
+       ON s.location_name = f.location_name"""
+    for metric, (mean, lower, upper) in BAND_COLUMNS.items()
+)

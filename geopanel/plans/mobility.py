@@ -261,6 +261,18 @@ FROM rows GROUP BY fips
 """
 
 
+def restore_packed_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The whole activity panel written as CSV, one line per region with its lists, and restored from the files."""
+    out_path = out_path or scratch_path(spark, "packed-panel")
+    measures = list(ACTIVITY_MEASURES.values())
+    panel = activity_panel(_activity(spark, data_dir), _regions(spark, data_dir))
+    lists = RS.pack_series(panel, ["fips"], "date", measures)
+    text = packed.to_packed_text(lists, ["dates", *measures], date_lists=["dates"])
+    packed.write_packed_csv(text, out_path)
+    restored = packed.read_packed_csv(spark, out_path, text.schema, dates=["dates"], doubles=measures)
+    return RS.unpack_series(restored, ["fips"], ["dates", *measures]).withColumnRenamed("dates", "date")
+
+
 # ---------------------------------------------------------------- fill_with_minimum
 
 def latest_county_parks(activity: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SEPARATOR = ", "
 MISSING = "nan"
@@ -79,10 +80,10 @@ def from_packed_text(df: DataFrame, dates: Sequence[str] = (), doubles: Sequence
     return df.withColumns(cols)
 
 
-def read_packed_csv(spark, path: str, key_schema: str, dates: Sequence[str] = (), doubles: Sequence[str] = ()) -> DataFrame:
+def read_packed_csv(spark, path: str, key_schema: StructType | str, dates: Sequence[str] = (), doubles: Sequence[str] = ()) -> DataFrame:
     """Read a packed CSV written by ``write_packed_csv`` and parse its lists.
 
-    ``key_schema`` is a DDL string of all columns as written (lists as string).
+    ``key_schema`` has all columns as written (lists as string).
     """
     df = spark.read.option("header", True).schema(key_schema).csv(path)
     return from_packed_text(df, dates, doubles)
