@@ -48,6 +48,12 @@ def earliest_per_key(
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
 
 
+def merged_count(count: Column, first_line: Column, last_line: Column) -> Column:
+    """A key's greatest ``count``: floored at 0 when several lines gave the key, else as it is."""
+    floored = F.greatest(F.coalesce(count, F.lit(0)), F.lit(0))
+    return F.when(first_line != last_line, floored).otherwise(count)
+
+
 def merge_duplicates(
     df: DataFrame,
     keys: Sequence[str] = ("fips", "date"),
@@ -69,10 +75,7 @@ def merge_duplicates(
     if firsts:
         aggs.append(F.min_by(F.struct(*[F.col(c) for c in firsts]), F.col(order)).alias("_first"))
     grouped = df.groupBy(*keys).agg(*aggs)
-    repeated = F.col("_lo") != F.col("_hi")
     out = [F.col(k) for k in keys]
-    for c in counts:
-        mx = F.col(f"_max_{c}")
-        out.append(F.when(repeated, F.greatest(F.coalesce(mx, F.lit(0)), F.lit(0))).otherwise(mx).alias(c))
+    out += [merged_count(F.col(f"_max_{c}"), F.col("_lo"), F.col("_hi")).alias(c) for c in counts]
     out += [F.col(f"_first.{c}").alias(c) for c in firsts]
     return grouped.select(*out)

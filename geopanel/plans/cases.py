@@ -73,18 +73,21 @@ def active(panel: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- build_county_cases
 
+def county_panel_of(merged: DataFrame, days: DataFrame, regions: DataFrame) -> DataFrame:
+    """The county panel from ``merged``, one row per key and date, on the report ``days``."""
+    counties = R.counties(regions).select("fips", "population", "pop_change")
+    panel = fill_counts(C.grid(counties, days).join(merged, ["fips", "date"], "left"))
+    panel = panel.withColumn("recovered", F.col("recovered").cast("double"))
+    panel = S.with_changes(panel, ["confirmed", "deaths"], second=["confirmed", "deaths"])
+    return active(with_rates(panel))
+
+
 def county_case_panel(raw_cases: DataFrame, regions: DataFrame) -> DataFrame:
     """The full county panel: counts, eight changes, ten rates and active cases."""
     lines = SN.typed_case_lines(raw_cases)
     era = lines.where(F.col("fips").isNotNull() & (F.col("date") >= F.lit(D.COUNTY_ERA_START).cast("date")))
     merged = dedupe.merge_duplicates(era, firsts=())
-    days = SN.report_days(lines, D.COUNTY_ERA_START)
-    counties = R.counties(regions).select("fips", "population", "pop_change")
-    grid = C.grid(counties, days)
-    panel = fill_counts(grid.join(merged, ["fips", "date"], "left"))
-    panel = panel.withColumn("recovered", F.col("recovered").cast("double"))
-    panel = S.with_changes(panel, ["confirmed", "deaths"], second=["confirmed", "deaths"])
-    return active(with_rates(panel))
+    return county_panel_of(merged, SN.report_days(lines, D.COUNTY_ERA_START), regions)
 
 
 def unmatched_case_keys(raw_cases: DataFrame, regions: DataFrame) -> DataFrame:

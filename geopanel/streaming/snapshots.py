@@ -15,6 +15,8 @@ own report dates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,34 +47,55 @@ def append_batch(batch: DataFrame, table_dir: str, quarantine_dir: str | None =
         bad.write.mode("append").parquet(quarantine_dir)
 
 
-def start_case_snapshot_stream(
+def start_file_stream(
     spark: SparkSession,
     landing: str,
     schema: StructType | str,
-    table_dir: str,
+    handle: Callable[[DataFrame], None],
     checkpoint_dir: str,
-    quarantine_dir: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream from ``landing`` (a folder or glob of Parquet drops).
+    """Give ``handle`` each batch of Parquet drops that land in ``landing`` (a folder or glob).
 
     ``available_now`` processes what has landed and stops; otherwise the
     stream keeps running.  Restarting with the same ``checkpoint_dir``
-    resumes where it stopped.
+    resumes where it stopped, and hands an unfinished batch over again.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(landing)
     writer = (
-        source.writeStream.foreachBatch(lambda df, _batch_id: append_batch(df, table_dir, quarantine_dir))
+        reader.parquet(landing)
+        .writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_case_snapshot_stream(
+    spark: SparkSession,
+    landing: str,
+    schema: StructType | str,
+    table_dir: str,
+    checkpoint_dir: str,
+    quarantine_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the ingest stream from ``landing`` into ``table_dir``; see :func:`start_file_stream`."""
+    return start_file_stream(
+        spark,
+        landing,
+        schema,
+        lambda batch: append_batch(batch, table_dir, quarantine_dir),
+        checkpoint_dir,
+        available_now,
+        max_files_per_trigger,
+    )
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now stream to finish and surface its failure, if any."""
     query.awaitTermination()
