@@ -1,6 +1,7 @@
 """Keep the stored county case panel current as snapshot files arrive.
 
-Two tables lie under one folder, both partitioned by date:
+Two tables lie under one folder, both partitioned by month, as a folder for
+each day would hold little and take long to list:
 
 * ``county_counts``: for each delivery, one row per key and date with the
   first and last line number and the greatest counts;
@@ -8,9 +9,9 @@ Two tables lie under one folder, both partitioned by date:
 
 Line numbers and counts merge by minimum and maximum, so deliveries may come in
 any order, in parts, or more than once, and a batch that is replayed after a
-crash adds nothing.  Each delivery rewrites the panel's rows of its own dates
-and of the later dates whose changes look back on them, and reads no other
-days.
+crash adds nothing.  Each delivery rewrites the panel's months that hold its own
+dates, or later dates whose changes look back on them, and reads no other days
+than these need.
 """
 
 from __future__ import annotations
@@ -33,18 +34,23 @@ from geopanel.streaming.snapshots import start_file_stream
 LOOK_BACK = 14
 
 
+def _month(day: dt.date) -> dt.date:
+    return day.replace(day=1)
+
+
 def days_to_update(
     days: Iterable[dt.date], changed: Iterable[dt.date], look_back: int = LOOK_BACK
 ) -> tuple[list[dt.date], list[dt.date]]:
-    """The days whose rows ``changed`` days alter, and the days needed to compute them.
+    """The days of all months in which ``changed`` days alter rows, and the days needed to compute them.
 
     ``days`` are all report days.  A row looks at most ``look_back`` report days back.
     """
     days = sorted(days)
     place = {day: i for i, day in enumerate(days)}
-    altered = {i for day in changed for i in range(place[day], min(place[day] + look_back + 1, len(days)))}
-    needed = {j for i in altered for j in range(max(0, i - look_back), i + 1)}
-    return [days[i] for i in sorted(altered)], [days[i] for i in sorted(needed)]
+    months = {_month(later) for day in changed for later in days[place[day] : place[day] + look_back + 1]}
+    rewritten = [i for i, day in enumerate(days) if _month(day) in months]
+    needed = {j for i in rewritten for j in range(max(0, i - look_back), i + 1)}
+    return [days[i] for i in rewritten], [days[i] for i in sorted(needed)]
 
 
 def update_panel(batch: DataFrame, regions: DataFrame, table_dir: str) -> None:
@@ -59,24 +65,26 @@ def update_panel(batch: DataFrame, regions: DataFrame, table_dir: str) -> None:
     if not changed:
         return
     # Lines without a key stay as one row per date, as they too make a date a report day.
-    counts = lines.groupBy("fips", "date").agg(
+    month = F.trunc("date", "month").alias("month")
+    counts = lines.groupBy("fips", "date", month).agg(
         F.min("source_line").alias("first_line"),
         F.max("source_line").alias("last_line"),
         *[F.max(c).alias(c) for c in COUNTS],
     )
-    counts.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(f"{table_dir}/county_counts")
+    counts.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(f"{table_dir}/county_counts")
 
     known = spark.read.schema(counts.schema).parquet(f"{table_dir}/county_counts")
-    altered, needed = days_to_update([row["date"] for row in SN.report_days(known).collect()], changed)
-    recent = known.where(F.col("date").isin(needed))
+    rewritten, needed = days_to_update([row["date"] for row in SN.report_days(known).collect()], changed)
+    recent = known.where(F.col("month").isin(sorted(set(map(_month, needed)))) & F.col("date").isin(needed))
     first, last = F.min("first_line"), F.max("last_line")
     merged = recent.groupBy("fips", "date").agg(*[dedupe.merged_count(F.max(c), first, last).alias(c) for c in COUNTS])
-    panel = county_panel_of(merged, SN.report_days(recent), regions).where(F.col("date").isin(altered))
+    panel = county_panel_of(merged, SN.report_days(recent), regions).where(F.col("date").isin(rewritten))
     (
-        panel.hint("rebalance", "date")
+        panel.select("*", month)
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy("month")
         .parquet(f"{table_dir}/county_cases")
     )
 

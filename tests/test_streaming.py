@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -74,5 +75,10 @@ def test_panel_upkeep_resumes_an_unfinished_batch(spark, landed, monkeypatch):
 
 
 def test_days_to_update_reach_forward_and_back():
-    assert county_cases.days_to_update([5, 1, 2, 3, 4, 9], [3], look_back=1) == ([3, 4], [2, 3, 4])
-    assert county_cases.days_to_update([1, 2, 3, 4, 5, 9], [1, 9], look_back=1) == ([1, 2, 9], [1, 2, 5, 9])
+    may = [dt.date(2020, 5, day) for day in (28, 29, 30)]
+    june = [dt.date(2020, 6, day) for day in (2, 3)]
+    july = [dt.date(2020, 7, 9)]
+    days = [*june, *july, *may]
+    assert county_cases.days_to_update(days, [june[0]], look_back=1) == (june, [may[-1], *june])
+    assert county_cases.days_to_update(days, [june[1]], look_back=1) == (june + july, [may[-1], *june, *july])
+    assert county_cases.days_to_update(days, [july[0]], look_back=1) == (july, [june[1], *july])
