@@ -23,13 +23,21 @@ from geopanel.llm.staging import documents, staged
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 NAME = r"\p{Lu}[\p{L}'-]*\p{Ll}"
+# Phone numbers with a country code, with an area code in brackets, in groups of 3, 3 and 4 digits, and after a 0.
+PHONES = [
+    r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    r"(?<![\w+])(?:1[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d|[.-]\d)",
+    r"(?<![\w+]|\d[.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d|[.-]\d)",
+    # At least nine digits with one kind of gap, so that dates stay.
+    r"(?<![\w+]|\d[.-])(?=0(?:[ ./-]?\d){8,11}(?!\d))0\d{1,4}(?<gap>[ ./-])\d{2,8}(?:\k<gap>\d{2,4}){0,4}(?!\d|[./-]\d)",
+]
 # What to replace, by kind; the first kind that matches a place wins.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"""(?i:\b(?:token|password|passwd|secret|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_/+-]{8,}""",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "phone": "|".join(PHONES),
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "man": rf"\b(?:{MALE_TITLES})\.? {NAME}(?: {NAME})?",
@@ -40,7 +48,7 @@ ANY = "|".join(PATTERNS.values())
 LEADS = {
     "secret": r"""^.*?[=:]\s*["']?""",
     "key": "^AKIA",
-    "phone": r"^\+(?:\d{1,3}(?=[ .(-]))?",
+    "phone": r"^(?:\+(?:\d{1,3}(?=[ .(-]))?|1(?=[ .(-])|\(?0)",
     "man": rf"^(?:{MALE_TITLES})\.? ",
     "woman": rf"^(?:{FEMALE_TITLES})\.? ",
 }
