@@ -7,6 +7,12 @@ the key can tell who it was.  Surrogates keep the type and the format, and
 names keep gender and script.  Draws that meet another surrogate or a real
 entity are repeated until all are distinct.
 
+A person is found by a title before one or two names.  Both names are then
+replaced wherever they stand alone in the same document, also where the word
+means something else, such as the month after a Mr. May.  Not found are people
+who have no title anywhere in the document, titles that aren't listed below,
+names in capitals or in scripts without them, and names after the second.
+
 All of it is column expressions and joins.
 """
 
@@ -22,7 +28,7 @@ from geopanel.llm.staging import documents, staged
 
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
-NAME = r"\p{Lu}[\p{L}'-]*\p{Ll}"
+NAME = r"\p{Lu}(?:(?!'s\b)[\p{L}'-])*\p{Ll}"
 # Phone numbers with a country code, with an area code in brackets, in groups of 3, 3 and 4 digits, and after a 0.
 PHONES = [
     r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
@@ -148,21 +154,33 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _replacements(mentions: DataFrame, key: str) -> DataFrame:
-    """What each distinct mention is replaced by; digits keep the mention's own notation."""
+    """What each distinct mention is replaced by, and the names in it; digits keep the mention's own notation."""
     parts = staged(_parts(mentions), "mention-parts")
     surrogates = draw_surrogates(parts.select("kind", "entity").distinct(), key)
     noted = F.expr(r"""CASE WHEN kind IN ('phone', 'social', 'card') THEN array_join(transform(split(body, ''),
         (char, at) -> CASE WHEN char RLIKE '[0-9]'
             THEN substring(surrogate, length(regexp_replace(substring(body, 1, at + 1), '[^0-9]', '')), 1)
             ELSE char END), '') ELSE surrogate END""")
+    name = F.struct(F.col("body").alias("name"), (F.col("kind") != "family").alias("given"), noted.alias("surrogate"))
     return (
         parts.join(surrogates, ["kind", "entity"])
         .groupBy("mention")
-        .agg(F.sort_array(F.collect_list(F.struct("place", F.concat("lead", noted).alias("text")))).alias("parts"))
-        .select("mention", F.array_join("parts.text", "").alias("replacement"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", F.concat("lead", noted).alias("text")))).alias("parts"),
+            F.collect_list(F.when(F.col("kind").isin("man", "woman", "family"), name)).alias("names"),
+        )
+        .select("mention", F.array_join("parts.text", "").alias("replacement"), "names")
     )
 
 
+def _replaced(plain: Column, pattern: Column, by: Column) -> Column:
+    """The pieces of ``plain``, with each match of ``pattern`` replaced by its entry in the map ``by``."""
+    return F.flatten(F.zip_with(
+        F.split(plain, pattern, -1), F.regexp_extract_all(plain, pattern, F.lit(0)),
+        lambda kept, match: F.array(kept, F.coalesce(by[match], F.lit(""))),
+    ))
+
+
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every private mention in ``text`` replaced, and ``n_replaced`` after the other columns.
 
@@ -178,13 +196,28 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     replaced = staged(_replacements(seen.select("mention").distinct(), key), "replacements")
     by_doc = (
         seen.join(replaced, "mention").groupBy(F.col("doc_id").alias("found_in"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("replacements"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("replacements"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
+        )
+        # A name that is both a family name and a given name counts as the former.
+        .withColumn("names", F.expr("filter(names, (x, i) -> i = 0 OR names[greatest(i - 1, 0)].name != x.name)"))
+        .withColumn("alone", F.when(F.size("names") > 0, F.concat(
+            F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(F.reverse("names.name"), "|"), F.lit(r")(?![\p{L}\p{N}_])")
+        )))
+        .withColumn("names", F.expr("map_from_entries(transform(names, x -> struct(x.name, x.surrogate)))"))
     )
     # The row is kept whole, so that its own column names can't clash with those used here.
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
     joined = rows.join(by_doc, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
     private = F.when(F.col("replacements").isNotNull(), found)
     between = F.split("text", ANY, -1)
+    bare = F.when(F.col("alone").isNotNull(), F.aggregate(
+        between, F.lit(0), lambda n, plain: n + F.regexp_count(plain, F.col("alone"))
+    ))
+    between = F.when(F.col("alone").isNull(), between).otherwise(
+        F.transform(between, lambda plain: F.array_join(_replaced(plain, F.col("alone"), F.col("names")), ""))
+    )
     text = F.array_join(
         F.flatten(F.zip_with(
             between, private, lambda plain, mention: F.array(plain, F.coalesce(F.col("replacements")[mention], F.lit("")))
@@ -195,7 +228,7 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
         else F.col("row")[name].alias(name)
         for name in docs.columns if name != "n_replaced"
     ]
-    return joined.select(*columns, F.coalesce(F.array_size(private), F.lit(0)).cast("long").alias("n_replaced"))
+    return joined.select(*columns, (F.coalesce(F.array_size(private), F.lit(0)) + F.coalesce(bare, F.lit(0))).cast("long").alias("n_replaced"))
 
 
 def surrogate_key() -> str:
