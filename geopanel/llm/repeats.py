@@ -61,14 +61,19 @@ def window_hashes(words: list[bytes], window: int = WINDOW) -> np.ndarray:
 def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     """``docs`` with ``block``, which rises with doc_id, and the number of blocks.
 
-    Blocks hold about the same number of documents.  Their size grows with the
-    square root of the input, so that the pieces sent between blocks and
-    counting tasks don't become tiny.
+    Blocks hold about the same number of bytes, wherever the long documents
+    are.  Their size grows with the square root of the input, so that the
+    pieces sent between blocks and counting tasks don't become tiny.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, number = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    size = size or 0
     count = size // max(LEAST_BLOCK, isqrt(512 * size)) + 1
     shares = [k / count for k in range(1, count)]
-    limits = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * count))).first()[0] if shares else []
+    # Each doc_id counts once for every quarter of the mean length that its text has, and once more.
+    unit = max(1, size // (4 * max(1, number)))
+    weight = (F.coalesce(F.octet_length("text"), F.lit(0)) / unit).cast("int") + 1
+    weighed = docs.select("doc_id", F.explode(F.sequence(F.lit(1), weight)))
+    limits = weighed.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * count))).first()[0] if shares else []
     limits = np.array(limits or [], np.int64)
 
     @F.pandas_udf("int")
