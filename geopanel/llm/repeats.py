@@ -6,8 +6,10 @@ however often it holds it, to the task that counts this hash.  What comes back
 to a block are the hashes that an earlier block has too.  Overlapping repeated
 windows merge into maximal intervals, which are removed.
 
-Hashes have 64 bits; two different windows share one with a chance of one in
-10^19.
+Hashes have 64 bits, and windows with equal ones are taken as equal.  Among n
+different windows, n^2 / 2^65 pairs can be expected to share a hash by chance:
+0.7 pairs for the 5 billion windows of some 30 GB of text.  Each such pair in
+two documents cuts one window that no earlier document has.
 """
 
 from __future__ import annotations
