@@ -4,9 +4,9 @@ A text is encoded by merging adjacent symbols, at first its characters.  An
 agenda holds each adjacent pair that forms a piece of the vocabulary; the pair
 of the highest score is merged first, the leftmost on ties, and the pairs that
 the merged symbol forms with its neighbours join the agenda.  No piece reaches
-over the start of a word, so words are merged one by one and kept for when
-they come again.  The sentencepiece library checks the new words of each Arrow
-batch.
+from a word into the next or into the marks beside it, so words and marks are
+merged one by one and kept for when they come again.  The sentencepiece
+library checks the new ones of each Arrow batch.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ from sentencepiece import SentencePieceProcessor
 from geopanel.llm.bpe import digests, slices
 from geopanel.llm.staging import documents
 
-# The character that stands for a space in pieces, and a word with the spaces before it.
+# The character that stands for a space in pieces, and words or runs of marks with the spaces before them.
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+MARKS = r"\x00-/:-@\[-`{-¿\u2000-\u206F"
+WORD = re.compile(f"{SPACE}*(?:[^{SPACE}{MARKS}]+|[{MARKS}]+)|{SPACE}+")
+# Put before a word, it keeps the word apart from the space that the library begins with.
+APART = "\n"
 # Characters of words that a worker keeps with their codes.
 KEPT_CHARS = 8 << 20
 
@@ -38,8 +41,8 @@ class PieceEncoder:
     """Encodes and decodes as the sentencepiece library does with the model file at ``path``.
 
     Codes are little-endian unsigned 32-bit integers in a bytes object.  The
-    model must put a space before each text and must have no piece in which a
-    space follows another character.
+    model must put a space before each text and must have no piece that
+    ``WORD`` cuts.
     """
 
     def __init__(self, path: str):
@@ -48,8 +51,10 @@ class PieceEncoder:
         names = self.library.id_to_piece(list(range(size)))
         reserved = [self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i) for i in range(size)]
         self.codes = {name: i for i, name in enumerate(names) if not reserved[i]}
-        if self.library.normalize("a") != SPACE + "a" or any(SPACE in name.lstrip(SPACE) for name in self.codes):
+        cut = any(len(WORD.findall(name)) > 1 or APART in name[:-1] or APART in name[1:] for name in self.codes)
+        if cut or self.library.normalize(APART) != SPACE + APART:
             raise ValueError(f"{path} doesn't keep words apart")
+        self.lead = len(self.library.encode(APART))
         self.costs = {name: -self.library.get_score(i) for name, i in self.codes.items()}
         self.bytes = {int(name[1:-1], 16): i for i, name in enumerate(names) if self.library.is_byte(i)}
         self.unknown = self.library.unk_id()
@@ -81,8 +86,11 @@ class PieceEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """The codes of ``word``; a character without a piece has one for each of its bytes."""
+        pieces = self.merge(word)
+        if self.codes.keys() >= set(pieces):
+            return array("I", map(self.codes.__getitem__, pieces)).tobytes()
         found = array("I")
-        for piece in self.merge(word):
+        for piece in pieces:
             if piece in self.codes:
                 found.append(self.codes[piece])
             elif self.bytes:
@@ -99,10 +107,8 @@ class PieceEncoder:
             self.words = {word: self.words[word] for word in words if word in self.words}
             self.kept = sum(map(len, words))
         own = list(map(self.encode_word, new))
-        # The library itself puts the first space before each word.
-        checked = [array("I", codes).tobytes() for codes in self.library.encode([word[1:] for word in new], num_threads=1)]
-        # A space alone is a word of its own only beside other text, and has no codes as an empty text.
-        checked = [codes if word != SPACE else mine for word, mine, codes in zip(new, own, checked)]
+        checked = self.library.encode([APART + word for word in new], num_threads=1)
+        checked = [array("I", codes[self.lead :]).tobytes() for codes in checked]
         self.words.update(zip(new, checked))
         return {word for word, mine, codes in zip(new, own, checked) if mine != codes}
 
