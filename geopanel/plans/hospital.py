@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.functions import dates as D
+from geopanel.functions import metric_catalog as catalog
 from geopanel.functions import numbers as M
 from geopanel.operators import regions as R
 from geopanel.operators import series as S
@@ -126,7 +127,7 @@ WHERE c.county_code = 0
 
 def capacity_lookup(spark: SparkSession, data_dir: str, keys: list[int] | None = None) -> DataFrame:
     """Peak date and bed counts of the requested states (all census states by default)."""
-    cap = build_capacity(spark, data_dir)
+    cap = capacity_table(_summary(spark, data_dir), _regions(spark, data_dir))
     if keys is not None:
         cap = cap.where(F.col("fips").isin(list(dict.fromkeys(keys))))
     return cap.select("fips", "peak_bed_day_mean", "all_bed_capacity", "icu_bed_capacity")
@@ -153,12 +154,14 @@ WHERE c.county_code = 0
 """
 
 
+def matched_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capacity of the census states that have a summary row."""
+    return capacity_table(_summary(spark, data_dir), _regions(spark, data_dir)).where("location_id IS NOT NULL")
+
+
 def bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of all beds and ICU beds in use per matched state (inputs truncated to whole beds)."""
-    matched = R.states(_regions(spark, data_dir)).select("state_name").join(
-        _summary(spark, data_dir).select(F.col("location_name").alias("state_name")), "state_name", "left_semi"
-    )
-    cap = build_capacity(spark, data_dir).join(matched, "state_name", "left_semi")
+    cap = matched_capacity(spark, data_dir)
     return cap.select(
         "fips",
         M.percent(M.truncate("all_bed_usage"), M.truncate("all_bed_capacity")).alias("all_pct"),
@@ -193,11 +196,7 @@ def peak_status_from(capacity: DataFrame, as_of: str) -> DataFrame:
 
 def peak_status(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Whether each matched state's bed, ICU and ventilator peaks are upcoming or past on ``as_of``."""
-    summary = _summary(spark, data_dir)
-    cap = build_capacity(spark, data_dir).join(
-        summary.select(F.col("location_name").alias("state_name")), "state_name", "left_semi"
-    )
-    return peak_status_from(cap, as_of)
+    return peak_status_from(matched_capacity(spark, data_dir), as_of)
 
 
 def _status_sql(c: str) -> str:
@@ -297,14 +296,15 @@ SELECT * FROM t WHERE date > (SELECT max(date) FROM t t2 WHERE t2.fips = t.fips)
 
 # ---------------------------------------------------------------- build_forecast_bands
 
-# Each forecast metric's mean, lower and upper column; counted tests have no bounds.
-BAND_COLUMNS = {
-    **{b: (f"{b}_mean", f"{b}_lower", f"{b}_upper") for b in (
-        "allbed", "ICUbed", "InvVen", "deaths", "admis", "newICU", "totdea", "est_infections"
-    )},
-    **{f"{b}_smoothed": (f"{b}_mean_smoothed", f"{b}_lower_smoothed", f"{b}_upper_smoothed") for b in ("deaths", "totdea")},
-    "total_tests": ("total_tests", None, None),
-}
+def band_columns(metric: str) -> tuple[str, str | None, str | None]:
+    """The mean, lower and upper column of a forecast metric; counted tests have no bounds."""
+    if metric == "total_tests":
+        return metric, None, None
+    base, *smoothed = metric.split("_smoothed")
+    return tuple(f"{base}_{bound}{'_smoothed' if smoothed else ''}" for bound in ("mean", "lower", "upper"))
+
+
+BAND_COLUMNS = {metric: band_columns(metric) for metric in catalog.names("forecast")}
 BAND_CAPACITY = {"allbed": "all_bed_capacity", "ICUbed": "icu_bed_capacity"}
 
 

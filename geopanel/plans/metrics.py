@@ -10,36 +10,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopanel.functions import dates as D
 from geopanel.functions import keys as K
+from geopanel.functions import metric_catalog as catalog
 from geopanel.functions import numbers as M
 from geopanel.operators import regions as R
 from geopanel.operators import series as S
 from geopanel.operators import snapshots as SN
 from geopanel.operators import totals as T
-from geopanel.plans import cases, maps, mobility, snapshots
+from geopanel.plans import cases, hospital, maps, mobility, snapshots
 from geopanel.session import scratch_path
 from geopanel.sources import store
 from geopanel.sources import tables as TB
 
 COUNTED = ("confirmed", "deaths")
-CASE_METRICS = tuple(name for x in COUNTED for name in (x, f"d_{x}", f"{x}_wk", f"d2_{x}", f"d2_{x}_wk"))
-RATE_METRICS = tuple(f"{name}_rate" for name in CASE_METRICS)
-STATE_METRICS = (
-    "recovered",
-    "active",
-    "tested",
-    "d_tested",
-    "tested_wk",
-    "testing_rate",
-    "people_hospitalized",
-    "hospitalization_rate",
-    "mortality_rate",
-)
-ACTIVITY_METRICS = tuple(mobility.ACTIVITY_MEASURES.values())
+SHARED_METRICS = catalog.names("cases", state_only=False)
+CASE_METRICS = tuple(m for m in SHARED_METRICS if not m.endswith("_rate"))
+STATE_METRICS = catalog.names("cases", state_only=True)
+ACTIVITY_METRICS = catalog.names("activity")
+DRIVING_METRICS = catalog.names("driving")
 LAGS = (0, 7, 14, 21, 28)
 
 
@@ -83,15 +75,144 @@ def build_metric_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     activity = mobility.activity_panel(TB.read_table(spark, data_dir, TB.ACTIVITY), regions)
     driving = mobility.driving_panel(TB.read_table(spark, data_dir, TB.DRIVING), regions)
     table = (
-        to_metric_rows(states, [*CASE_METRICS, *RATE_METRICS, *STATE_METRICS])
-        .unionByName(to_metric_rows(counties, [*CASE_METRICS, *RATE_METRICS]))
+        to_metric_rows(states, [*SHARED_METRICS, *STATE_METRICS])
+        .unionByName(to_metric_rows(counties, SHARED_METRICS))
         .unionByName(to_metric_rows(activity, ACTIVITY_METRICS))
-        .unionByName(to_metric_rows(driving, ["driving_pct"]))
+        .unionByName(to_metric_rows(driving, DRIVING_METRICS))
     )
     store.write_table(table, f"{out_dir}/metrics", partition_by=["metric"])
     return store.read_table(spark, f"{out_dir}/metrics").select("fips", "level", "date", "metric", "value", "smooth")
 
 
+# ---------------------------------------------------------------- build_metric_catalog
+
+def metric_coverage(metrics: DataFrame, bands: DataFrame) -> DataFrame:
+    """How many regions have a value of each metric, and from when to when.
+
+    Rows are first reduced to one for each region and metric, so no count has
+    to compare the regions of all rows.
+    """
+    kind = F.create_map(*[F.lit(w) for m in catalog.CATALOG if m.source != "forecast" for w in (m.metric, m.source)])
+    cells = metrics.select(kind[F.col("metric")].alias("source"), "metric", "level", "fips", "date", "value").unionByName(
+        bands.select(F.lit("forecast").alias("source"), "metric", F.lit("state").alias("level"), "fips", "date", F.col("mean").alias("value"))
+    )
+    dated = F.when(F.col("value").isNotNull(), F.col("date"))
+    regions = cells.groupBy("source", "metric", "level", "fips").agg(F.min(dated).alias("first_date"), F.max(dated).alias("last_date"))
+    return regions.groupBy("source", "metric").agg(
+        *[F.count(F.when(F.col("level") == level, F.col("first_date"))).alias(name) for level, name in (("state", "states"), ("county", "counties"))],
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+
+
+def cataloged(coverage: DataFrame) -> DataFrame:
+    """Every catalog entry with its coverage; a metric in ``coverage`` that has no entry is an error."""
+    entries = coverage.sparkSession.createDataFrame(list(catalog.CATALOG), catalog.CATALOG_SCHEMA)
+    both = entries.join(coverage, entries["source"].eqNullSafe(coverage["source"]) & (entries["metric"] == coverage["metric"]), "full")
+    unknown = F.raise_error(F.concat(F.lit("no catalog entry for metric "), coverage["metric"]))
+    return both.select(
+        F.coalesce(entries["source"], unknown.cast("string")).alias("source"), entries["metric"], "label", "unit", "decimals", "state_only",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("states", "counties")], "first_date", "last_date",
+    )
+
+
+def build_metric_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None, metrics: DataFrame | None = None) -> DataFrame:
+    """All metrics with label, unit, decimals and source, and the regions and dates that they cover.
+
+    The table is written to ``metric_catalog``.  ``metrics`` is the stored
+    metric table; without it, one is built.
+    """
+    out_dir = out_dir or scratch_path(spark, "metric-catalog")
+    metrics = build_metric_table(spark, data_dir) if metrics is None else metrics
+    return store.stored(cataloged(metric_coverage(metrics, hospital.build_forecast_bands(spark, data_dir))), f"{out_dir}/metric_catalog")
+
+
+# ---------------------------------------------------------------- compare_metrics, compare_with_state
+
+def compare_metrics_from(metrics: DataFrame, regions: DataFrame, requests: DataFrame, days: int | None = None) -> DataFrame:
+    """The series of each requested region and metric, with the labels of both.
+
+    ``requests`` has ``fips`` and ``metric``; repeated requests count once.  The
+    metric table is stored by metric, and only the folders of requested
+    metrics are read.  ``days`` limits each metric to its latest days.
+    """
+    spark = metrics.sparkSession
+    # The condition on the key also tells the optimiser that requests select metrics.
+    wanted = requests.where(F.col("fips") >= K.NATION_FIPS).select("fips", "metric").distinct()
+    entries = spark.createDataFrame(list(catalog.CATALOG), catalog.CATALOG_SCHEMA).where("source <> 'forecast'")
+    found = (
+        metrics.join(F.broadcast(wanted), ["metric", "fips"])
+        .join(R.region_labels(regions), "fips")
+        .join(entries.select("metric", F.col("label").alias("metric_label"), "unit"), "metric")
+        .select("fips", "label", "metric", "metric_label", "unit", "date", "value", "smooth")
+    )
+    return found if days is None else S.within_days_of_latest(found, days, keys=["metric"])
+
+
+def compare_metrics(spark: SparkSession, data_dir: str, places: int = 3, metrics: DataFrame | None = None) -> DataFrame:
+    """New cases, deaths and visits to shops in the most populous states and counties, over the last 90 days."""
+    regions = R.build_regions(TB.read_table(spark, data_dir, TB.CENSUS))
+    largest = [level(regions).orderBy(F.desc("population"), "fips").limit(places).select("fips") for level in (R.states, R.counties)]
+    metric = F.explode(F.array(*map(F.lit, ("confirmed_wk_rate", "deaths_wk_rate", "retail")))).alias("metric")
+    requests = largest[0].unionByName(largest[1]).select("fips", metric)
+    metrics = build_metric_table(spark, data_dir) if metrics is None else metrics
+    return compare_metrics_from(metrics, regions, requests, days=90)
+
+
+def counties_beside_state(metrics: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each county row with its state's row of the same day and metric, and its rank in the state.
+
+    State and county rows meet in one window, so the table is shuffled once
+    and never joined with itself.  Values that are equal to six decimals share
+    a rank.
+    """
+    shared = [m.metric for m in catalog.CATALOG if m.source != "forecast" and not m.state_only]
+    is_state = F.col("level") == "state"
+    rows = metrics.where(F.col("metric").isin(shared)).withColumn(
+        "parent", F.when(is_state, F.col("fips")).otherwise(F.floor(F.col("fips") / K.COUNTY_FACTOR)).cast("int")
+    )
+    together = Window.partitionBy("metric", "parent", "date")
+    # State rows come last, where they take no county's place.  Adding 0 makes -0 and 0 equal.
+    ranked = together.orderBy(is_state, F.desc_nulls_last(F.round("value", 6) + F.lit(0.0)))
+    compared = rows.select(
+        "fips", "level", "date", "metric", "value", "smooth",
+        *[F.max(F.when(is_state, F.col(c))).over(together).alias(f"state_{c}") for c in ("value", "smooth")],
+        F.when(F.col("value").isNotNull(), F.rank().over(ranked)).alias("rank"),
+        F.count(F.when(~is_state, F.col("value"))).over(together).alias("counties"),
+    ).where(~is_state)
+    labels = R.counties(regions).select("fips", F.col("state_name").alias("state")).join(R.region_labels(regions), "fips")
+    return compared.join(labels, "fips").select(
+        "fips", "label", "state", "date", "metric", "value", "smooth", "state_value", "state_smooth", "rank", "counties"
+    )
+
+
+def compare_with_state(spark: SparkSession, data_dir: str, out_dir: str | None = None, metrics: DataFrame | None = None) -> DataFrame:
+    """Every county beside its state and ranked among the state's counties, in every metric on every day.
+
+    The comparison is written to ``county_comparison``.  ``metrics`` is the
+    stored metric table; without it, one is built.
+    """
+    out_dir = out_dir or scratch_path(spark, "county-comparison")
+    regions = R.build_regions(TB.read_table(spark, data_dir, TB.CENSUS))
+    metrics = build_metric_table(spark, data_dir) if metrics is None else metrics
+    return store.stored(counties_beside_state(metrics, regions), f"{out_dir}/county_comparison")
+
+
+# Over the metric table as view ``metrics``, and the census.
+COMPARE_WITH_STATE_SQL = """
+WITH census AS (SELECT state_code * 1000 + county_code AS fips, state_code, county_name, state_name FROM census_population WHERE county_code > 0),
+counties AS (SELECT c.*, m.date, m.metric, m.value, m.smooth FROM metrics m JOIN census c USING (fips)),
+ranks AS (SELECT fips, date, metric, rank() OVER (PARTITION BY state_code, date, metric ORDER BY round(value, 6) DESC) AS rank
+          FROM counties WHERE value IS NOT NULL),
+filled AS (SELECT state_code, date, metric, count(value) AS counties FROM counties GROUP BY ALL)
+SELECT c.fips, c.county_name || ' (' || c.state_name || ')' AS label, c.state_name AS state, c.date, c.metric, c.value, c.smooth,
+       s.value AS state_value, s.smooth AS state_smooth, CAST(r.rank AS INTEGER) AS rank, f.counties
+FROM counties c JOIN filled f USING (state_code, date, metric)
+LEFT JOIN ranks r USING (fips, date, metric)
+LEFT JOIN metrics s ON s.fips = c.state_code AND s.date = c.date AND s.metric = c.metric
+"""
+
+
 # ---------------------------------------------------------------- build_map_layers
 
 def colour_ranges(latest: DataFrame) -> DataFrame:
@@ -121,9 +242,13 @@ def map_layers(metrics: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
-def build_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest value of every metric on every state and county boundary, ready to colour."""
-    return map_layers(build_metric_table(spark, data_dir), maps.load_boundaries(spark, data_dir))
+def build_map_layers(spark: SparkSession, data_dir: str, metrics: DataFrame | None = None) -> DataFrame:
+    """The latest value of every metric on every state and county boundary, ready to colour.
+
+    ``metrics`` is the stored metric table; without it, one is built.
+    """
+    metrics = build_metric_table(spark, data_dir) if metrics is None else metrics
+    return map_layers(metrics, maps.load_boundaries(spark, data_dir))
 
 
 # ---------------------------------------------------------------- activity_case_lag

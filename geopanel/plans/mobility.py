@@ -21,7 +21,6 @@ from geopanel.operators import dedupe
 from geopanel.operators import regions as R
 from geopanel.operators import reshape as RS
 from geopanel.plans import sql as Q
-from geopanel.plans.regions import district_as_county
 from geopanel.session import scratch_path
 from geopanel.sources import packed, store
 from geopanel.sources import tables as TB
@@ -57,21 +56,35 @@ def region_keys(regions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- build_activity
 
-def keyed_activity(activity: DataFrame, regions: DataFrame) -> DataFrame:
-    """Activity rows with the census key they match: states by exact name,
-    counties by state name and normalised county name, and the district
-    county by the district's state rows."""
-    measures = list(ACTIVITY_MEASURES)
-    cols = ["fips", "date", "source_line", *measures]
-    st = R.states(regions).select("fips", F.col("state_name").alias("sub_region_1"))
-    state_rows = R.activity_state_rows(activity).join(st, "sub_region_1").select(*cols)
-    county_rows = (
-        R.match_counties_by_name(regions, R.activity_county_rows(activity), "sub_region_1", "sub_region_2")
-        .where(F.col("source_line").isNotNull() & (F.col("fips") != K.DISTRICT_COUNTY_FIPS))
-        .select(*cols)
+PLACE_NAMES = ["sub_region_1", "sub_region_2"]
+
+
+def activity_places(activity: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every place that the feed's US rows name, its first and last date, and the census key it has.
+
+    States match by exact name, counties by state name and normalised county
+    name.  The district's place has two keys, as it is a state and a county.
+    A place that matches nothing has one row without a key.  The feed is read
+    once, and only its names and dates.
+    """
+    named = (F.col("country_region_code") == "US") & F.coalesce(*PLACE_NAMES).isNotNull()
+    places = activity.where(named).groupBy(*PLACE_NAMES).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    states = R.states(regions).select(F.col("state_name").alias("_state"), F.lit(None).cast("string").alias("_county"), "fips")
+    district = states.where(F.col("fips") == K.DISTRICT_STATE_FIPS).withColumn("fips", F.lit(K.DISTRICT_COUNTY_FIPS).cast("int"))
+    counties = R.county_match_keys(regions, N.census_name_for_activity).where(F.col("fips") != K.DISTRICT_COUNTY_FIPS)
+    keys = states.unionByName(district).unionByName(
+        counties.select(F.col("state_name").alias("_state"), F.col("match_name").alias("_county"), "fips")
     )
-    district = district_as_county(activity, regions).select(*cols)
-    return state_rows.unionByName(county_rows).unionByName(district)
+    same = (F.col("sub_region_1") == F.col("_state")) & N.activity_name("sub_region_2").eqNullSafe(F.col("_county"))
+    return places.join(keys, same, "left").select(*PLACE_NAMES, "first_date", "last_date", "fips")
+
+
+def keyed_activity(activity: DataFrame, places: DataFrame) -> DataFrame:
+    """Activity rows with each census key that their place has in ``places``."""
+    keys = places.where("fips IS NOT NULL").select(*[F.col(c).alias(f"_{c}") for c in PLACE_NAMES], "fips")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLACE_NAMES]
+    rows = activity.where((F.col("country_region_code") == "US") & F.col("sub_region_1").isNotNull())
+    return rows.join(keys, same).select("fips", "date", "source_line", *ACTIVITY_MEASURES)
 
 
 def activity_span(activity: DataFrame) -> DataFrame:
@@ -79,12 +92,16 @@ def activity_span(activity: DataFrame) -> DataFrame:
     return C.date_span(R.activity_county_rows(activity))
 
 
-def activity_panel(activity: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every census key on every day of the county span; the highest source line wins."""
-    keyed = keyed_activity(activity, regions)
+def activity_panel(activity: DataFrame, regions: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    """Every census key on every day of the county span; the highest source line wins.
+
+    ``places`` is the stored table of :func:`activity_places`; with it the feed is read once.
+    """
+    places = activity_places(activity, regions) if places is None else places
+    keyed = keyed_activity(activity, places)
     latest = dedupe.latest_per_key(keyed, ["fips", "date"], "source_line", list(ACTIVITY_MEASURES))
-    days = C.days_of_span(activity_span(activity))
-    dense = C.densify(latest, region_keys(regions), days, ["fips"])
+    span = places.where("sub_region_2 IS NOT NULL").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+    dense = C.densify(latest, region_keys(regions), C.days_of_span(span), ["fips"])
     return dense.select("fips", "date", *[F.col(src).alias(dst) for src, dst in ACTIVITY_MEASURES.items()])
 
 
@@ -106,14 +123,17 @@ def store_levels(panel: DataFrame, path: str) -> DataFrame:
 def build_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Dense state and county activity panels of six percent-change measures.
 
-    The county-name audit and the unmatched names are written first; with
-    ``strict`` a failed audit raises before the panel is written.
+    The places of the feed and their keys are written to ``activity_places``
+    first.  The county-name audit, the calendar and the panel all take them
+    from there.  With ``strict`` a failed audit raises before the panel is
+    written.
     """
     out_dir = out_dir or scratch_path(spark, "activity")
     activity, regions = _activity(spark, data_dir), _regions(spark, data_dir)
-    audit = R.audit_county_match(regions, R.activity_county_rows(activity), "sub_region_1", "sub_region_2")
+    places = store.stored(activity_places(activity, regions), f"{out_dir}/activity_places")
+    audit = R.audit_county_match(regions, places.where("sub_region_2 IS NOT NULL"), *PLACE_NAMES)
     store_audit(audit, f"{out_dir}/activity_audit", strict)
-    return store_levels(activity_panel(activity, regions), f"{out_dir}/activity")
+    return store_levels(activity_panel(activity, regions, places), f"{out_dir}/activity")
 
 
 _CEN_NORM = (

@@ -120,10 +120,10 @@ def typed_state_snapshots(raw: DataFrame) -> DataFrame:
 
 
 def ingest_state_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The typed state snapshot table, written partitioned by report date."""
+    """The typed state snapshot table, written as one sorted table: it has some fifty rows a day."""
     out_dir = out_dir or scratch_path(spark, "state-snapshots")
     out = typed_state_snapshots(_states(spark, data_dir))
-    store.write_table(out, f"{out_dir}/state_snapshots", partition_by=["report_date"], sort_by=["source_line"])
+    store.write_table(out, f"{out_dir}/state_snapshots", sort_by=["report_date", "source_line"])
     return spark.read.schema(out.schema).parquet(f"{out_dir}/state_snapshots").select(out.columns)
 
 
