@@ -316,6 +316,27 @@ def state_coordinates(raw_states: DataFrame) -> DataFrame:
     return lines.groupBy("fips").agg(first).select("fips", "at.*")
 
 
+def state_attributes(raw_states: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
+    """Name, postal code, coordinates and population of each census state."""
+    named = R.states(regions).select("fips", F.col("state_name").alias("state"), "population")
+    return named.join(codes.select("fips", "postal"), "fips", "left").join(state_coordinates(raw_states), "fips", "left")
+
+
+def with_nation(panel: DataFrame) -> DataFrame:
+    """``panel`` of national counts with the key and attributes of the nation."""
+    return panel.withColumns({"fips": F.lit(K.NATION_FIPS).cast("int")} | {name: F.lit(value) for name, value in NATION.items()})
+
+
+def upper_panel(raw_states: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
+    """The published rows of states and nation."""
+    series, attributes = SN.state_series(raw_states), state_attributes(raw_states, regions, codes)
+    nation = with_nation(T.national_totals(series, attributes.select("fips", "population")))
+    no_county = F.lit(None).cast("string")
+    return _published(series.join(attributes, "fips").withColumn("county", no_county)).unionByName(
+        _published(nation.withColumn("county", no_county))
+    )
+
+
 def publish_case_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily case panel of nation, states and counties with names, codes, coordinates and population.
 
@@ -325,20 +346,7 @@ def publish_case_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw_states, raw_cases = TB.read_table(spark, data_dir, TB.STATES), TB.read_table(spark, data_dir, TB.CASES)
     regions = R.build_regions(TB.read_table(spark, data_dir, TB.CENSUS))
     codes = R.map_codes(regions, TB.read_table(spark, data_dir, TB.ACTIVITY)).select("fips", "postal")
-
-    series = SN.state_series(raw_states)
-    named = R.states(regions).select("fips", F.col("state_name").alias("state"), "population")
-    states = (
-        series.join(named, "fips")
-        .join(codes, "fips", "left")
-        .join(state_coordinates(raw_states), "fips", "left")
-        .withColumn("county", F.lit(None).cast("string"))
-    )
-    nation = T.national_totals(series, named).withColumns(
-        {"fips": F.lit(K.NATION_FIPS).cast("int"), "county": F.lit(None).cast("string")}
-        | {name: F.lit(value) for name, value in NATION.items()}
-    )
-    upper = store.stored(_published(states).unionByName(_published(nation)), f"{out_dir}/state_panel")
+    upper = store.stored(upper_panel(raw_states, regions, codes), f"{out_dir}/state_panel")
 
     first = snapshots.first_attributes(SN.county_era_lines(raw_cases, distinct=False)).select("fips", "admin2", "lat", "long_")
     attributes = (
