@@ -65,11 +65,14 @@ def start_file_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (
-        reader.parquet(landing)
-        .writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    return start_batches(reader.parquet(landing), handle, checkpoint_dir, available_now)
+
+
+def start_batches(
+    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Give ``handle`` each batch of ``stream``, with progress kept in ``checkpoint_dir``."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
