@@ -10,6 +10,8 @@ or regions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -367,3 +369,54 @@ SELECT fips, date, confirmed, deaths, recovered, d_confirmed,
        CASE WHEN visible THEN (active / nullif(CAST(confirmed AS DOUBLE), 0)) * 100 END AS active_pct
 FROM last
 """
+
+
+# ---------------------------------------------------------------- recent_county_trends
+
+def recent_months(panel: DataFrame, days: int, preceding: int) -> tuple[DataFrame, dt.date]:
+    """The months of ``panel`` that hold its last ``days`` days and ``preceding`` report days before them.
+
+    ``panel`` is stored by ``month``.  Also returns the first of the last days.
+    Months are added one by one from the latest back, as reports may have gaps; only their dates are read.
+    """
+    months = sorted((row["month"] for row in panel.select("month").distinct().collect()), reverse=True)
+    found: set[dt.date] = set()
+    start = dt.date.max
+    for count, month in enumerate(months, 1):
+        found |= {row["date"] for row in panel.where(F.col("month") == month).select("date").distinct().collect()}
+        start = max(found) - dt.timedelta(days=days - 1)
+        if sum(day < start for day in found) >= preceding:
+            months = months[:count]
+            break
+    return panel.where(F.col("month").isin(months)), start
+
+
+def recent_trends(panel: DataFrame, days: int = 90, preceding: int = 6) -> DataFrame:
+    """New cases per day of each county in the last ``days`` days, and their mean over ``preceding`` more reports."""
+    recent, start = recent_months(panel, days, preceding)
+    smooth = recent.select("fips", "date", "d_confirmed", S.trailing_mean("d_confirmed", preceding).alias("smooth"))
+    return smooth.where(F.col("date") >= F.lit(start))
+
+
+def recent_county_trends(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
+    """The last 90 days of new cases in every county, smoothed over a week, read from the panel stored by month.
+
+    ``panel`` is the stored panel, such as the one that the case streams keep
+    current; without it, one is built.
+    """
+    if panel is None:
+        path = f"{scratch_path(spark, 'county-months')}/county_cases"
+        built = county_case_panel(TB.read_table(spark, data_dir, TB.CASES), _regions(spark, data_dir))
+        store.write_table(built.withColumn("month", F.trunc("date", "month")), path, partition_by=["month"])
+        panel = store.read_table(spark, path)
+    return recent_trends(panel)
+
+
+RECENT_COUNTY_TRENDS_SQL = f"""
+WITH {COUNTY_PANEL_CTES},
+changes AS (SELECT fips, date, (confirmed - lag(confirmed) OVER w) / (date - lag(date) OVER w) AS d_confirmed
+            FROM panel WINDOW w AS (PARTITION BY fips ORDER BY date)),
+smoothed AS (SELECT *, CASE WHEN count(d_confirmed) OVER w = 7 THEN sum(d_confirmed) OVER w / 7 END AS smooth
+             FROM changes WINDOW w AS (PARTITION BY fips ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT * FROM smoothed WHERE date > (SELECT max(date) FROM smoothed) - INTERVAL 90 DAY
+"""

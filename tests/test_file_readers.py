@@ -1,12 +1,13 @@
-"""Snapshot files with changing headers, and GeoJSON boundaries, read from small files made here."""
+"""Snapshot files with changing headers, broken lines, archives and GeoJSON boundaries, read from small files made here."""
 
 from __future__ import annotations
 
 import json
+import zipfile
 
 from pyspark.sql import functions as F
 
-from geopanel.sources import csv_feeds, geojson
+from geopanel.sources import archives, csv_feeds, geojson
 
 
 def test_snapshot_files_bind_values_by_their_own_header(spark, tmp_path):
@@ -42,3 +43,27 @@ def test_boundaries_keep_leading_zeros_and_leave_territories_out(spark, tmp_path
     rows = geojson.read_boundary_files(spark, str(tmp_path), F.col("level")).collect()
     assert sorted(tuple(r)[:3] for r in rows) == [("county", "01001", "A"), ("state", "01", "Ñandú"), ("state", "72", "P")]
     assert rows[0]["outline"] == [[[float(x) for x in point] for point in ring]]
+
+
+def test_archives_are_read_alike_whether_held_or_opened_in_place(spark, tmp_path):
+    rows = [(f"p{i}", str(i) if i % 3 else "") for i in range(5000)]
+    for number, part in enumerate((rows[:2000], rows[2000:])):
+        with zipfile.ZipFile(tmp_path / f"a{number}.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("x/notes.txt", "daily")
+            archive.writestr("x/other.csv", "place,value\nno,1\n")
+            archive.writestr("x/daily.csv", "value,place\n" + "".join(f"{v},{p}\n" for p, v in part))
+    with zipfile.ZipFile(tmp_path / "none.zip", "w") as archive:
+        archive.writestr("other.csv", "place\nno\n")
+    for held in (0, 1 << 20):
+        found = archives.read_zip_member(spark, str(tmp_path), "daily", ["place", "value", "absent"], held_bytes=held).collect()
+        assert sorted((r["place"], r["value"] or "") for r in found) == sorted(rows)
+        assert {r["member"] for r in found} == {"x/daily.csv"} and {r["absent"] for r in found} == {None}
+
+
+def test_broken_lines_stand_beside_the_table(spark, tmp_path):
+    text = 'NAME,N\n"Peña, ""La""",5\n  blank ,6\nshort\n"Ü",7,8\nx,many\n'
+    (tmp_path / "a.csv").write_bytes(text.encode("latin-1"))
+    found = csv_feeds.read_checked_csv(spark, str(tmp_path), "NAME string, N int", "ISO-8859-1").collect()
+    assert {tuple(r) for r in found} == {
+        ('Peña, "La"', 5, None), ("  blank ", 6, None), (None, None, "short"), (None, None, '"Ü",7,8'), (None, None, "x,many")
+    }
