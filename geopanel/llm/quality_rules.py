@@ -24,13 +24,12 @@ WORD_GAP = r"[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 REPEAT_WORDS = 5
-# Common function words of English, French, German and Spanish.
-FUNCTION_WORDS = [
-    "the", "and", "of", "to", "in", "is", "that", "it", "for", "with", "was", "are",
-    "le", "la", "les", "et", "de", "des", "un", "une", "que", "en", "dans", "pour",
-    "der", "die", "das", "und", "ein", "eine", "ist", "mit", "von", "zu", "den", "nicht",
-    "el", "los", "las", "y", "por", "con", "para", "una", "se", "del",
-]
+# A language's function words are short words that three in ten of its texts have.  They are learned from the
+# texts, and count only for languages with enough texts and enough such words.
+FUNCTION_WORD_CHARS = 5
+FUNCTION_WORD_SHARE = 0.3
+LEAST_TEXTS = 200
+LEAST_FUNCTION_WORDS = 10
 ROUNDS = 100
 # Before any votes are seen: how often a vote is right on a good and on a bad text.  Bad votes are
 # mostly deserved, but a bad text breaks few rules.  This weighs as much as a thousandth of the texts.
@@ -74,11 +73,37 @@ def _repeated_words(words: Column) -> Column:
     return F.when(last < 0, 0).otherwise(_let(_let(F.sort_array(windows), starts), covered))
 
 
-def measures(docs: DataFrame, *carried: str) -> DataFrame:
+def function_words(docs: DataFrame, language: str) -> dict[str, list[str]]:
+    """The function words of each value of the column ``language``, learned from all texts.
+
+    Languages with fewer than ``LEAST_TEXTS`` texts, or whose texts share too
+    few short words, are left out.  As a text has only so many short words, few
+    can be in so many texts, and no more than those are collected.
+    """
+    of = F.col(language).cast("string").alias("language")
+    texts = dict(docs.groupBy(of).count().where(f"count >= {LEAST_TEXTS} AND language IS NOT NULL").collect())
+    if not texts:
+        return {}
+    words = F.filter(F.split(F.lower("text"), WORD_GAP), lambda word: F.length(word).between(1, FUNCTION_WORD_CHARS))
+    least = F.create_map(*[F.lit(x) for name, n in texts.items() for x in (name, FUNCTION_WORD_SHARE * n)])
+    seen = docs.where(of.isin(list(texts))).select(of, F.explode(F.array_distinct(words)).alias("word")).groupBy("language", "word").count()
+    found: dict[str, list[str]] = {}
+    for row in seen.where(F.col("count") >= least[F.col("language")]).collect():
+        found.setdefault(row["language"], []).append(row["word"])
+    return {name: sorted(group) for name, group in found.items() if len(group) >= LEAST_FUNCTION_WORDS}
+
+
+def measures(docs: DataFrame, *carried: str, language: str | None = None) -> DataFrame:
     """What the rules look at, counted over the whole text; null counts as empty.
 
-    Returns doc_id, the ``carried`` columns and the counts.
+    Returns doc_id, the ``carried`` columns and the counts.  The number of
+    function words is null where the column ``language`` names no language
+    whose function words are known.
     """
+    known = function_words(docs, language) if language else {}
+    own_words = F.lit(None).cast("array<string>")
+    for name, group in known.items():
+        own_words = F.when(F.col(language).cast("string") == name, F.array(*map(F.lit, group))).otherwise(own_words)
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(_without(line, " \t\x0b\f\r")) > 0)
 
@@ -87,9 +112,7 @@ def measures(docs: DataFrame, *carried: str) -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
-            F.size(F.array_intersect(F.transform(words, F.lower), F.array(*map(F.lit, FUNCTION_WORDS)))).alias(
-                "n_function_words"
-            ),
+            F.array_size(F.array_intersect(F.transform(words, F.lower), own_words)).alias("n_function_words"),
         )
 
     def line_counts(found: Column) -> Column:
@@ -169,18 +192,22 @@ def _log_odds(share: float, right: list[tuple[float, float]], votes: tuple[int,
     return max(-500.0, min(500.0, math.log(share / (1 - share)) + sum(added)))
 
 
-def judged(docs: DataFrame, *carried: str) -> DataFrame:
+def judged(docs: DataFrame, *carried: str, language: str | None = None) -> DataFrame:
     """Every document's counts, the posterior probability ``quality`` and the verdict ``kept``.
 
     Base rules go first: a text of fewer than 10 words, or with over a fifth of
     its words in repeated windows, is not kept (``base_failed``).  An empty or
     null text fails them.  The rules are weighed on the texts that pass.  Every
     row of ``docs`` gives one row.
+
+    ``language`` names a column that tells texts of different languages apart.
+    Without it, or for a language with few texts, no text is blamed for
+    lacking common words.
     """
     rules = rule_votes()
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     counted = staged(
-        measures(docs, *carried).withColumns(rules | {"base_failed": base_failed}), "quality-votes"
+        measures(docs, *carried, language=language).withColumns(rules | {"base_failed": base_failed}), "quality-votes"
     )
     patterns = counted.where("NOT base_failed").groupBy(*rules).count().collect()
     share, right = estimate({tuple(r)[:-1]: r["count"] for r in patterns})
@@ -196,14 +223,20 @@ def judged(docs: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def language_column(docs: DataFrame) -> str | None:
+    return "lang" if "lang" in docs.columns else None
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the rules reject."""
-    row = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    return judged(row, "row").where("kept").select("row.*")
+    """``docs`` without the rows that the rules reject; languages are told apart by the column ``lang``, if any."""
+    language = language_column(docs)
+    row = docs.select("doc_id", "text", *[F.col(c).alias("language") for c in [language] if c], F.struct(*docs.columns).alias("row"))
+    return judged(row, "row", language=language and "language").where("kept").select("row.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality verdict on every document."""
-    return judged(documents(spark, data_dir)).select(
+    docs = documents(spark, data_dir)
+    return judged(docs, language=language_column(docs)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
     )

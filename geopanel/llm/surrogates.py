@@ -5,13 +5,17 @@ number in whatever notation, gets one surrogate for the whole corpus, drawn
 from a keyed hash: the same person stays the same person, and nobody without
 the key can tell who it was.  Surrogates keep the type and the format, and
 names keep gender and script.  Draws that meet another surrogate or a real
-entity are repeated until all are distinct.
+entity are repeated until all are distinct.  What is stored on the way is
+encrypted with the key, which itself is data to the plans and never part of
+them.
 
 A person is found by a title before one or two names.  Both names are then
 replaced wherever they stand alone in the same document, also where the word
 means something else, such as the month after a Mr. May.  Not found are people
 who have no title anywhere in the document, titles that aren't listed below,
 names in capitals or in scripts without them, and names after the second.
+Numbers of a card's length count as cards only if their check digit is right,
+and so do the surrogates of cards.
 
 All of it is column expressions and joins.
 """
@@ -59,6 +63,9 @@ LEADS = {
     "woman": rf"^(?:{FEMALE_TITLES})\.? ",
 }
 DIGITS_ONLY = ["phone", "social", "card"]
+NAMES = ["man", "woman", "family"]
+# Draws for one entity before there must be too few surrogates of its kind.
+MOST_ATTEMPTS = 100
 HEX = "0123456789abcdef"
 LATIN = ["ba", "de", "fi", "go", "hu", "ja", "ke", "li", "mo", "nu", "pa", "re", "si", "to", "va", "ze"]
 CYRILLIC = ["ба", "де", "фи", "го", "ху", "жа", "ке", "ли", "мо", "ну", "па", "ре", "си", "то", "ва", "зе"]
@@ -70,9 +77,23 @@ def _by_kind(choices: dict[str, Column], otherwise: Column) -> Column:
     return otherwise
 
 
+def _sealed(df: DataFrame, name: str, key: Column) -> DataFrame:
+    """``df`` staged with every row encrypted, so that the files tell nothing without the key."""
+    secret = F.unhex(F.substring(F.sha2(key, 256), 1, 32))
+    rows = staged(df.select(F.aes_encrypt(F.to_json(F.struct(*df.columns)).cast("binary"), secret).alias("row")), name)
+    return rows.select(F.from_json(F.aes_decrypt("row", secret).cast("string"), df.schema).alias("row")).select("row.*")
+
+
+def _digit_sum(digits: str) -> str:
+    """SQL for the sum of a card's digits in which every second one from the right is doubled; valid ones end in 0."""
+    return f"""aggregate(transform(split(reverse({digits}), ''), (digit, at) ->
+        cast(digit AS int) * (at % 2 + 1) - IF(at % 2 = 1 AND digit > '4', 9, 0)), 0, (total, n) -> total + n)"""
+
+
 def _parts(mentions: DataFrame) -> DataFrame:
-    """The private parts of each mention: place, lead, body, kind and entity."""
-    kind = F.coalesce(*[F.when(F.col("mention").rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items()])
+    """The private parts of each mention: place, lead, body, kind and entity.  Numbers that are no cards have none."""
+    valid = {"card": F.expr(_digit_sum(r"regexp_replace(mention, '[^0-9]', '')") + " % 10 = 0")}
+    kind = F.coalesce(*[F.when(F.col("mention").rlike(f"^(?:{p})$") & valid.get(k, F.lit(True)), k) for k, p in PATTERNS.items()])
     lead = _by_kind({k: F.regexp_extract("mention", p, 0) for k, p in LEADS.items()}, F.lit(""))
     body = F.expr("substring(mention, length(lead) + 1)")
     names = F.split("body", " ")
@@ -87,7 +108,7 @@ def _parts(mentions: DataFrame) -> DataFrame:
         F.col("kind").isin("email", "man", "woman", "family"), F.lower("body")
     ).otherwise(F.col("body"))
     return (
-        mentions.withColumn("kind", kind).withColumn("lead", lead).withColumn("body", body)
+        mentions.withColumn("kind", kind).where("kind IS NOT NULL").withColumn("lead", lead).withColumn("body", body)
         .select("mention", F.explode(F.when(F.col("kind").isin("man", "woman"), person).otherwise(F.array(own))).alias("part"))
         .select("mention", "part.*").withColumn("entity", entity)
     )
@@ -116,7 +137,9 @@ def _drawn() -> Column:
     return F.expr(f"""CASE
         WHEN kind = 'email' THEN concat({_shaped("substring_index(entity, '@', 1)")}, substring(letters, 100, attempt),
             '@example.', element_at(array('com', 'net', 'org'), cast({byte(1)} AS int) % 3 + 1))
-        WHEN kind = 'address' THEN concat_ws('.', '10', {byte(1)}, {byte(3)}, {byte(5)})
+        WHEN kind = 'address' THEN concat_ws('.', IF(attempt < 4, 10, 224 + {byte(7)} % 32), {byte(1)}, {byte(3)}, {byte(5)})
+        WHEN kind = 'card' THEN transform(array(substring({_shaped("entity")}, 2)), rest ->
+            concat(rest, (10 - {_digit_sum("concat(rest, '0')")} % 10) % 10))[0]
         WHEN kind = 'secret' AND entity RLIKE '^[0-9a-f]+$'
             THEN substring(repeat(digest, cast(length(entity) / 128 AS int) + 1), 1, length(entity))
         WHEN kind IN ('man', 'woman', 'family') THEN CASE
@@ -125,37 +148,43 @@ def _drawn() -> Column:
         ELSE {_shaped("entity")} END""")
 
 
-def _draw(entities: DataFrame, key: str) -> DataFrame:
-    digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", F.col("attempt").cast("string"), "entity"), 512)
+def _draw(entities: DataFrame, key: Column) -> DataFrame:
+    digest = F.sha2(F.concat_ws("|", key, "kind", F.col("attempt").cast("string"), "entity"), 512)
     return (
         entities.withColumn("digest", digest).withColumn("letters", F.translate("digest", HEX, "bcdfghklmnprstvz"))
         .select("kind", "entity", "attempt", _drawn().alias("surrogate"))
     )
 
 
-def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def draw_surrogates(entities: DataFrame, key: Column) -> DataFrame:
     """Columns kind, entity and surrogate for distinct (kind, entity) rows.
 
     Within a kind no surrogate serves two entities, and none is itself a real
-    entity.  Of entities that meet, the one drawn in fewer attempts keeps its
-    surrogate and the others draw again.
+    entity; names of all kinds are compared, whatever their case.  Of entities that
+    meet, the one drawn in fewer attempts keeps its surrogate and the others
+    draw again.  It is an error if an entity finds no free surrogate, as when
+    there are more addresses than made-up ones.
     """
-    drawn = staged(_draw(entities.withColumn("attempt", F.lit(0)), key), "surrogates")
-    while True:
+    is_name = F.col("kind").isin(NAMES)
+    pool = F.when(is_name, "name").otherwise(F.col("kind")).alias("pool")
+    real = entities.select(pool, F.col("entity").alias("meant"), F.lit(True).alias("real")).distinct()
+    drawn = _sealed(_draw(entities.withColumn("attempt", F.lit(0)), key), "surrogates", key)
+    for _ in range(MOST_ATTEMPTS):
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity")).alias("first"))
-        real = entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-        checked = drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
+        meant = F.when(is_name | (F.col("kind") == "email"), F.lower("surrogate")).otherwise(F.col("surrogate"))
+        checked = drawn.join(first, ["kind", "surrogate"]).withColumns({"pool": pool, "meant": meant}).join(real, ["pool", "meant"], "left")
         again = F.coalesce("real", F.lit(False)) | (F.col("first.entity") != F.col("entity"))
-        checked = staged(checked.select("kind", "entity", "attempt", "surrogate", again.alias("again")), "surrogates")
+        checked = _sealed(checked.select("kind", "entity", "attempt", "surrogate", again.alias("again")), "surrogates", key)
         if checked.where("again").isEmpty():
             return checked.select("kind", "entity", "surrogate")
         redrawn = _draw(checked.where("again").withColumn("attempt", F.col("attempt") + 1), key)
-        drawn = staged(checked.where("NOT again").drop("again").unionByName(redrawn), "surrogates")
+        drawn = _sealed(checked.where("NOT again").drop("again").unionByName(redrawn), "surrogates", key)
+    raise ValueError("too few surrogates for all entities")
 
 
-def _replacements(mentions: DataFrame, key: str) -> DataFrame:
+def _replacements(mentions: DataFrame, key: Column) -> DataFrame:
     """What each distinct mention is replaced by, and the names in it; digits keep the mention's own notation."""
-    parts = staged(_parts(mentions), "mention-parts")
+    parts = _sealed(_parts(mentions), "mention-parts", key)
     surrogates = draw_surrogates(parts.select("kind", "entity").distinct(), key)
     noted = F.expr(r"""CASE WHEN kind IN ('phone', 'social', 'card') THEN array_join(transform(split(body, ''),
         (char, at) -> CASE WHEN char RLIKE '[0-9]'
@@ -167,7 +196,7 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
         .groupBy("mention")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", F.concat("lead", noted).alias("text")))).alias("parts"),
-            F.collect_list(F.when(F.col("kind").isin("man", "woman", "family"), name)).alias("names"),
+            F.collect_list(F.when(F.col("kind").isin(NAMES), name)).alias("names"),
         )
         .select("mention", F.array_join("parts.text", "").alias("replacement"), "names")
     )
@@ -189,11 +218,11 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     number; null and empty texts stay as they are.  A column named
     ``n_replaced`` is overwritten.
     """
+    key_column = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    seen = staged(
-        docs.select("doc_id", F.explode(F.array_distinct(found)).alias("mention")).distinct(), "private-mentions"
-    )
-    replaced = staged(_replacements(seen.select("mention").distinct(), key), "replacements")
+    mentions = docs.select("doc_id", F.explode(F.array_distinct(found)).alias("mention")).distinct()
+    seen = _sealed(mentions, "private-mentions", key_column)
+    replaced = _sealed(_replacements(seen.select("mention").distinct(), key_column), "replacements", key_column)
     by_doc = (
         seen.join(replaced, "mention").groupBy(F.col("doc_id").alias("found_in"))
         .agg(
@@ -220,7 +249,7 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     )
     text = F.array_join(
         F.flatten(F.zip_with(
-            between, private, lambda plain, mention: F.array(plain, F.coalesce(F.col("replacements")[mention], F.lit("")))
+            between, private, lambda plain, mention: F.array(plain, F.coalesce(F.col("replacements")[mention], mention, F.lit("")))
         )), "",
     )
     columns = [
@@ -228,7 +257,8 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
         else F.col("row")[name].alias(name)
         for name in docs.columns if name != "n_replaced"
     ]
-    return joined.select(*columns, (F.coalesce(F.array_size(private), F.lit(0)) + F.coalesce(bare, F.lit(0))).cast("long").alias("n_replaced"))
+    replaced_count = F.size(F.filter(private, lambda mention: F.map_contains_key("replacements", mention)))
+    return joined.select(*columns, (F.when(private.isNull(), 0).otherwise(replaced_count) + F.coalesce(bare, F.lit(0))).cast("long").alias("n_replaced"))
 
 
 def surrogate_key() -> str:
