@@ -110,9 +110,12 @@ def measures(docs: DataFrame, *carried: str, language: str | None = None) -> Dat
     def counted(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
-            F.array_size(F.array_intersect(F.transform(words, F.lower), own_words)).alias("n_function_words"),
+            _let(F.array_distinct(words), lambda distinct: F.struct(
+                F.size(distinct).cast("long").alias("n_distinct_words"),
+                F.array_size(F.array_intersect(F.transform(distinct, F.lower), own_words)).alias("n_function_words"),
+            )).alias("by_distinct"),
         )
 
     def line_counts(found: Column) -> Column:
@@ -126,11 +129,13 @@ def measures(docs: DataFrame, *carried: str, language: str | None = None) -> Dat
         *carried,
         _let(F.filter(F.split(text, WORD_GAP), lambda word: word != ""), counted).alias("by_word"),
         _let(lines, line_counts).alias("by_line"),
-        F.length(_without(text, " \t\n\x0b\f\r")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
-        (F.length(text) - F.length(_without(text, CAPITALS))).cast("long").alias("n_capitals"),
-        (F.length(text) - F.length(_without(text, "!"))).cast("long").alias("n_exclamations"),
-    ).select("*", "by_word.*", "by_line.*").drop("by_word", "by_line")
+        # The marks to count are few: taken out once, they are cheap to tell apart.
+        F.regexp_replace(text, f"[^{SYMBOLS}{CAPITALS}!]+", "").alias("marks"),
+    ).select("*", "by_word.*", "by_line.*").select(
+        "*", "by_distinct.*",
+        *[(F.length("marks") - F.length(_without(F.col("marks"), kind))).cast("long").alias(name)
+          for name, kind in (("n_symbols", SYMBOLS), ("n_capitals", CAPITALS), ("n_exclamations", "!"))],
+    ).drop("by_word", "by_line", "by_distinct", "marks")
 
 
 def _vote(bad: str, good: str) -> Column:
