@@ -20,6 +20,7 @@ from geopanel.operators import cross_section as X
 from geopanel.operators import dedupe
 from geopanel.operators import regions as R
 from geopanel.operators import reshape as RS
+from geopanel.operators.columns import select_renamed
 from geopanel.plans import sql as Q
 from geopanel.session import scratch_path
 from geopanel.sources import packed, store
@@ -102,7 +103,7 @@ def activity_panel(activity: DataFrame, regions: DataFrame, places: DataFrame |
     latest = dedupe.latest_per_key(keyed, ["fips", "date"], "source_line", list(ACTIVITY_MEASURES))
     span = places.where("sub_region_2 IS NOT NULL").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
     dense = C.densify(latest, region_keys(regions), C.days_of_span(span), ["fips"])
-    return dense.select("fips", "date", *[F.col(src).alias(dst) for src, dst in ACTIVITY_MEASURES.items()])
+    return select_renamed(dense, {"fips": "fips", "date": "date"} | ACTIVITY_MEASURES)
 
 
 def store_audit(audit: tuple[DataFrame, DataFrame], path: str, strict: bool) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,3 +44,18 @@ def test_recent_trends_read_only_the_months_they_need(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     # The last day is 2020-10-25; six reports before the window begin in the same month.
     assert "2020-10-01" in plan and "2020-09-01" not in plan
+
+
+def test_state_panel_holds_all_eras_and_their_national_sums(spark, sf_dir, duck):
+    panel = P.build_state_cases(spark, sf_dir).toPandas().sort_values(["fips", "date"])
+    stitched = duck.execute(P.STITCH_ERAS_SQL).fetchdf().sort_values(["fips", "date"])
+    stitched["date"] = stitched["date"].dt.date
+    assert set(stitched["era"]) == {"world_free_text", "world", "county", "state"}
+    states = panel[panel["fips"] > 0]
+    for count in ("confirmed", "deaths"):
+        assert states[["fips", "date", count]].values.tolist() == stitched.fillna({count: 0})[["fips", "date", count]].values.tolist()
+    nation = panel[panel["fips"] == 0].set_index("date")
+    sums = stitched.groupby("date")[["confirmed", "deaths", "recovered"]].sum()
+    assert len(nation) == len(sums) and (nation[sums.columns] == sums).all().all()
+    days = pd.to_datetime(nation.index).to_series().diff().dt.days.values
+    assert np.allclose(nation["d_confirmed"].astype(float), sums["confirmed"].diff().astype(float) / days, equal_nan=True)
