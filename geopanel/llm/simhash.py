@@ -1,29 +1,34 @@
 """SimHash near-duplicates, found by multi-index hashing.
 
-A fingerprint has 64 bits, in two segments.  Within each segment the
-fingerprint's small Hamming ball is enumerated: all values at one changed bit
-or none, each kept with the other segment as it is.  These are the table
-entries.  Two fingerprints that differ in two bits or fewer always meet in an
-entry, whether the bits lie in one segment or in both.  An entry can't hold
-more than 65 fingerprints, as no others lie within one bit of it, so no bucket
-grows with the data.  Matches are linked to one fingerprint of their entry
-after the complete distance has been checked.
+An index holds each 64-bit fingerprint once for each of its two segments, in
+the bucket of that segment's value.  Two fingerprints at most r bits apart
+differ in at most r/2 bits of one segment, or in fewer of the other.  So each
+fingerprint looks into the buckets of the small Hamming ball around its own
+segments, and complete distances are checked for what lies there.
+
+A bucket that is too full for this is split by a segment of the remaining
+bits, half as long, which is searched in the same way with the bits that the
+first left over.  After two splits 56 bits are fixed, so no bucket can hold
+more than 256 fingerprints, whatever the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.llm.components import connected_components
 from geopanel.llm.staging import documents, staged
 
-SEGMENT_BITS = 32
+# More fingerprints than this make a bucket be split.
+FULL_BUCKET = 256
+LEAST_SEGMENT = 8
 SEED = 42
 BLOCK = 1 << 16
 
@@ -61,36 +66,86 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return rows.mapInArrow(scan, "doc_id long, fingerprint long")
 
 
+def _mask(start: int, stop: int) -> int:
+    return (1 << stop) - (1 << start)
+
+
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _halves(start: int, stop: int) -> list[tuple[tuple[int, int], tuple[int, int]]]:
+    """Each half of the bits from ``start`` to ``stop``, with the other half."""
+    low, high = (start, (start + stop) // 2), ((start + stop) // 2, stop)
+    return [(high, low), (low, high)]
+
+
+def _balls(fixed: int, start: int, stop: int, max_bits: int) -> Iterator[tuple[int, ...]]:
+    """The changes to try in both halves of the bits from ``start`` to ``stop``, where the bits ``fixed`` are searched.
+
+    Each has the bits fixed before and after, the half, the bits changed, the
+    highest of them, their number, and how many bits must be left to try it.
+    """
+    for later, (half, _) in enumerate(_halves(start, stop)):
+        for size in range((max_bits - later) // 2 + 1):
+            for bits in combinations(range(*half), size):
+                changed, highest = sum(1 << bit for bit in bits), 1 << bits[-1] if bits else 0
+                masks = (fixed, fixed | _mask(*half), _mask(*half), changed, highest)
+                yield *map(_signed, masks), size, 2 * size + later
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) between the rows ``first`` of fingerprints at most ``max_bits`` apart.
 
-    ``prints`` has one row for each distinct ``fingerprint``.  The links join
-    all that belong together, without naming every pair.
+    ``prints`` has one row for each distinct ``fingerprint``.  Every such pair
+    is linked, in one direction or both.  A fingerprint has 64 neighbours at
+    one bit and 2,016 at two, so links grow with the fingerprints and not with
+    the square of a group.  The balls hold 33 values for two or three bits and
+    529 for four or five.
     """
-    if max_bits not in (1, 2):
-        raise ValueError("max_bits must be 1 or 2")
-    one = F.lit(1).cast("long")
-    low = [F.shiftleft(one, bit) for bit in range(SEGMENT_BITS)]
-    high = [F.shiftleft(one, SEGMENT_BITS + bit) for bit in range(SEGMENT_BITS)]
-    ball = F.array(F.col("fingerprint"), *[F.col("fingerprint").bitwiseXOR(flip) for flip in low + high])
-    entries = prints.select("first", "fingerprint", F.explode(ball).alias("entry"))
-    # An entry's own fingerprint comes first, as it is nearest to the others.
-    centre = F.min(F.struct(F.col("fingerprint") != F.col("entry"), "first", "fingerprint")).over(
-        Window.partitionBy("entry")
-    )
-    return (
-        entries.withColumn("centre", centre)
-        .where(F.col("first") != F.col("centre.first"))
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("centre.fingerprint"))) <= max_bits)
-        .select(F.col("first").alias("a"), F.col("centre.first").alias("b"))
-    )
+    spark = prints.sparkSession
+    nothing = F.lit(0).cast("long")
+    members = prints.select("first", "fingerprint", nothing.alias("fixed"))
+    probes = members.withColumns({"key": nothing, "bits_left": F.lit(max_bits)})
+    links, parts = None, [(0, 0, 64)]
+    while True:
+        tries = [row for part in parts for row in _balls(*part, max_bits)]
+        balls = spark.createDataFrame(
+            tries, "fixed long, then_fixed long, half long, changed long, highest long, size int, needed int"
+        )
+        halves = spark.createDataFrame(sorted({row[:2] for row in tries}), "fixed long, then_fixed long")
+        members = members.join(F.broadcast(halves), "fixed").select(
+            "first", "fingerprint", F.col("then_fixed").alias("fixed"), F.expr("fingerprint & then_fixed").alias("key")
+        )
+        # At first, of two that differ in the half, only the one that lacks the highest such bit looks for the other.
+        one_way = F.expr("fixed <> 0 OR fingerprint & highest = 0")
+        probes = probes.join(F.broadcast(balls), "fixed").where("needed <= bits_left").where(one_way).select(
+            "first", "fingerprint", F.col("then_fixed").alias("fixed"),
+            F.expr("key | ((fingerprint ^ changed) & half)").alias("key"), F.expr("bits_left - size").alias("bits_left"),
+        )
+        full = None
+        if (parts[0][2] - parts[0][1]) // 2 > LEAST_SEGMENT:
+            sizes = members.groupBy("fixed", "key").agg(F.count("*").alias("n"))
+            full = staged(sizes.where(F.col("n") > FULL_BUCKET).select("fixed", "key"), "full-buckets")
+            full = None if full.isEmpty() else full
+        looking = probes if full is None else probes.join(full, ["fixed", "key"], "left_anti")
+        found = looking.select("fixed", "key", F.col("first").alias("a"), F.col("fingerprint").alias("own")).join(
+            members, ["fixed", "key"]
+        ).where(F.col("a") != F.col("first")).where(F.bit_count(F.expr("own ^ fingerprint")) <= max_bits)
+        found = found.select("a", F.col("first").alias("b"))
+        links = found if links is None else links.unionAll(found)
+        if full is None:
+            return links
+        members = members.join(full, ["fixed", "key"], "left_semi").select("first", "fingerprint", "fixed")
+        probes = probes.join(full, ["fixed", "key"], "left_semi")
+        parts = [(fixed | _mask(*half), *rest) for fixed, *bits in parts for half, rest in _halves(*bits)]
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Every document with its fingerprint and the component of near-duplicates it is in.
 
     Returns doc_id, fingerprint (long) and component_id, the smallest doc_id
-    that links of at most ``max_bits`` (1 or 2) bits reach.  Documents without words are
+    that links of at most ``max_bits`` bits reach.  Documents without words are
     linked like any other; repeated rows stay, each with the same component;
     rows without a doc_id are left out.
 
