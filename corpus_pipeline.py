@@ -1,7 +1,13 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes the documents that the one before kept, as a table written to
-the shared folder.  A run that stops can begin again at any stage.
+the shared folder.  Once a stage has written its own table, the one that it
+read is removed, with all that it staged on the way.
+
+An empty table goes through all stages and stays empty.  Null and empty texts
+have too few words for the quality rules and go in the first stage.  Rows that
+repeat a doc_id are one document: they stay or go together as duplicates and
+as benchmark text.  Other columns stay as they are until the last stage.
 
     from corpus_pipeline import run
     encoded = run(spark, "/data/raw")
@@ -13,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.llm import bpe, contamination, quality_rules, simhash, surrogates
-from geopanel.llm.staging import documents, staged
+from geopanel.llm.staging import documents, noted, remove, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +63,11 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; returns what the last one gives."""
-    docs = documents(spark, data_dir)
+    docs, before = documents(spark, data_dir), []
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with noted() as folders:
+            docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        *steps, result = folders
+        remove(spark, [*before, *steps])
+        before = [result]
     return docs

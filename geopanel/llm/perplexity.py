@@ -229,7 +229,8 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE)
     trusted = scored.join(trusted_ids, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     overall = trusted.agg(limit).first()[0]
-    limits = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own_limit"))
+    # Written first, so that Spark knows how few rows these are before it chooses the join: lang is a key with hot values.
+    limits = staged(trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own_limit")), "language-limits")
     threshold = F.coalesce("own_limit", F.lit(overall).cast("double"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", threshold.alias("threshold"),

@@ -6,10 +6,12 @@ however often it holds it, to the task that counts this hash.  What comes back
 to a block are the hashes that an earlier block has too.  Overlapping repeated
 windows merge into maximal intervals, which are removed.
 
-Hashes have 64 bits, and windows with equal ones are taken as equal.  Among n
-different windows, n^2 / 2^65 pairs can be expected to share a hash by chance:
-0.7 pairs for the 5 billion windows of some 30 GB of text.  Each such pair in
-two documents cuts one window that no earlier document has.
+Windows are taken as equal if they have equal 64-bit hashes and a second,
+independent hash deals them out to the same counting task.  Among n different
+windows and t tasks, n^2 / (t * 2^65) pairs can be expected to agree by
+chance.  Tasks grow with the root of the input, so this stays small: some 20
+pairs in 100 TB of text, where 64 bits alone would give millions.  Each such
+pair in two documents cuts one window that no earlier document has.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ LEAST_BLOCK = 8 << 20
 # Odd multipliers modulo 2^64, one over the bytes of a word and one over the words of a window.
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xD1B54A32D192ED03)
+DEALING_BASE = np.uint32(0x85EBCA6B)
 INVERSE = np.uint64(pow(int(BYTE_BASE), -1, 1 << 64))
 
 
@@ -44,20 +47,30 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
-def window_hashes(words: list[bytes], window: int = WINDOW) -> np.ndarray:
-    """The hash of each run of ``window`` words."""
+def window_hashes(words: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of ``window`` words, and a second one of 32 bits to deal them out by."""
     count = len(words) - window + 1
     if count < 1:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint32)
     codes = np.frombuffer(b" ".join(words), np.uint8).astype(np.uint64) + np.uint64(1)
     ends = np.cumsum([len(word) + 1 for word in words]) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * _powers(BYTE_BASE, len(codes)), dtype=np.uint64)])
     hashed = _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(codes))[starts])
-    rolled = np.zeros(count, np.uint64)
+    short = (hashed >> np.uint64(32)).astype(np.uint32)
+    rolled, dealing = np.zeros(count, np.uint64), np.zeros(count, np.uint32)
     for at in range(window):
         rolled = rolled * WORD_BASE + hashed[at : at + count]
-    return _mixed(rolled)
+        dealing = dealing * DEALING_BASE + short[at : at + count]
+    return _mixed(rolled), dealing
+
+
+def _all_hashes(texts: pa.ChunkedArray, window: int, tasks: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The hashes of all windows of ``texts``, the task that counts each, and the number of windows in each text."""
+    own = [window_hashes((text.as_py() or b"").split(), window) for text in texts]
+    hashes = np.concatenate([*(part for part, _ in own), np.empty(0, np.uint64)])
+    dealing = np.concatenate([*(part for _, part in own), np.empty(0, np.uint32)]).astype(np.uint64)
+    return hashes, (dealing * np.uint64(tasks) >> np.uint64(32)).astype(np.int32), [len(part) for part, _ in own]
 
 
 def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -100,10 +113,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows, count = _blocks(rows)
 
     def send(table: pa.Table) -> pa.Table:
-        own = [window_hashes((text.as_py() or b"").split(), window) for text in table["text"]]
-        hashes = np.unique(np.concatenate(own))
-        task = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-        tasks, starts = np.unique(task, return_index=True)
+        hashes, task, _ = _all_hashes(table["text"], window, count)
+        hashes, first = np.unique(hashes, return_index=True)
+        order = np.argsort(task[first], kind="stable")
+        hashes = hashes[order]
+        tasks, starts = np.unique(task[first][order], return_index=True)
         parts = [part.tobytes() for part in np.split(hashes, starts[1:])] if len(hashes) else []
         return pa.table({
             "task": pa.array(tasks, pa.int32()),
@@ -120,24 +134,31 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         again = again[np.argsort(blocks[again], kind="stable")]
         found, starts = np.unique(blocks[again], return_index=True)
         replies = [part.tobytes() for part in np.split(hashes[again], starts[1:])] if len(again) else []
-        return pa.table({"block": pa.array(found, pa.int32()), "earlier": pa.array(replies, pa.binary())})
+        return pa.table({
+            "block": pa.array(found, pa.int32()),
+            "task": pa.array([table["task"][0].as_py()] * len(found), pa.int32()),
+            "earlier": pa.array(replies, pa.binary()),
+        })
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        earlier = np.sort(np.frombuffer(b"".join(replies["earlier"].to_pylist()), np.uint64))
+        parts = [np.frombuffer(part.as_py(), np.uint64) for part in replies["earlier"]]
+        earlier = np.concatenate([*parts, np.empty(0, np.uint64)])
+        order = np.argsort(earlier)
+        earlier, counted = earlier[order], np.repeat(replies["task"].to_numpy(), [len(part) for part in parts])[order]
         ids = table["doc_id"].to_numpy()
-        own = [window_hashes((text.as_py() or b"").split(), window) for text in table["text"]]
-        hashes, owner = np.concatenate([*own, np.empty(0, np.uint64)]), np.repeat(ids, [len(part) for part in own])
+        hashes, task, sizes = _all_hashes(table["text"], window, count)
+        owner = np.repeat(ids, sizes)
         _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         repeated = owner[first][place] < owner
         if len(earlier):
             at = np.minimum(np.searchsorted(earlier, hashes), len(earlier) - 1)
-            repeated |= earlier[at] == hashes
+            repeated |= (earlier[at] == hashes) & (counted[at] == task)
         results, begin = [], 0
-        for doc, text, part in zip(ids, table["text"], own):
+        for doc, text, size in zip(ids, table["text"], sizes):
             words = (text.as_py() or b"").split()
-            starts = np.flatnonzero(repeated[begin : begin + len(part)])
-            begin += len(part)
+            starts = np.flatnonzero(repeated[begin : begin + size])
+            begin += size
             # A window that starts beyond the end of the one before opens a new interval.
             opens = np.flatnonzero(np.diff(starts, prepend=-window - 1) > window)
             spans = [(int(starts[a]), int(starts[b - 1]) + window) for a, b in zip(opens, [*opens[1:], len(starts)])]
@@ -152,7 +173,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*results), KINDS)], names=NAMES)
 
     hashes = rows.groupBy("block").applyInArrow(send, "task int, block int, hashes binary")
-    replies = hashes.groupBy("task").applyInArrow(count_windows, "block int, earlier binary")
+    replies = hashes.groupBy("task").applyInArrow(count_windows, "block int, task int, earlier binary")
     return rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         cut, "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
     )

@@ -15,6 +15,7 @@ memory and touch only what they need.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,7 +37,10 @@ PARTS = "part: int, name: string, width: int, docs: long, ids: long"
 
 
 def _location(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
+    """The file system of ``path`` and the name in it; Spark's s3a and s3n are the s3 of Arrow."""
+    if ":" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> list[tuple[str, int, int, int, int]]:
