@@ -14,13 +14,14 @@ more than 256 fingerprints, whatever the data.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.llm.components import connected_components
@@ -94,6 +95,13 @@ def _balls(fixed: int, start: int, stop: int, max_bits: int) -> Iterator[tuple[i
                 yield *map(_signed, masks), size, 2 * size + later
 
 
+def _each(names: str, rows: list[tuple[int, ...]]) -> Column:
+    """Every row of a small constant table beside the row at hand."""
+    columns = names.split()
+    table = json.dumps([dict(zip(columns, row)) for row in rows])
+    return F.inline(F.from_json(F.lit(table), f"array<struct<{', '.join(f'{name}: long' for name in columns)}>>"))
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) between the rows ``first`` of fingerprints at most ``max_bits`` apart.
 
@@ -103,23 +111,20 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     the square of a group.  The balls hold 33 values for two or three bits and
     529 for four or five.
     """
-    spark = prints.sparkSession
     nothing = F.lit(0).cast("long")
     members = prints.select("first", "fingerprint", nothing.alias("fixed"))
-    probes = members.withColumns({"key": nothing, "bits_left": F.lit(max_bits)})
+    probes = members.withColumns({"key": nothing, "bits_left": F.lit(max_bits).cast("long")})
     links, parts = None, [(0, 0, 64)]
     while True:
         tries = [row for part in parts for row in _balls(*part, max_bits)]
-        balls = spark.createDataFrame(
-            tries, "fixed long, then_fixed long, half long, changed long, highest long, size int, needed int"
-        )
-        halves = spark.createDataFrame(sorted({row[:2] for row in tries}), "fixed long, then_fixed long")
-        members = members.join(F.broadcast(halves), "fixed").select(
+        balls = _each("searched then_fixed half changed highest size needed", tries)
+        halves = _each("searched then_fixed", sorted({row[:2] for row in tries}))
+        members = members.select("*", halves).where("searched = fixed").select(
             "first", "fingerprint", F.col("then_fixed").alias("fixed"), F.expr("fingerprint & then_fixed").alias("key")
         )
         # At first, of two that differ in the half, only the one that lacks the highest such bit looks for the other.
         one_way = F.expr("fixed <> 0 OR fingerprint & highest = 0")
-        probes = probes.join(F.broadcast(balls), "fixed").where("needed <= bits_left").where(one_way).select(
+        probes = probes.select("*", balls).where("searched = fixed AND needed <= bits_left").where(one_way).select(
             "first", "fingerprint", F.col("then_fixed").alias("fixed"),
             F.expr("key | ((fingerprint ^ changed) & half)").alias("key"), F.expr("bits_left - size").alias("bits_left"),
         )
