@@ -3,6 +3,7 @@
 All of these are single aggregates, so Spark combines rows map-side
 before the shuffle: a key, or a group of copied lines, holding a large share
 of the input is reduced to one partial row per task before it moves.
+:func:`distinct_in_place` alone moves the rows first, for tables kept whole.
 """
 
 from __future__ import annotations
@@ -20,6 +21,25 @@ def distinct_lines(df: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def distinct_in_place(df: DataFrame, keys: Sequence[str], held: DataFrame | None = None) -> DataFrame:
+    """One row per key, without the keys in ``held``, clustered by the first of ``keys``.
+
+    For wide rows that are nearly all kept: combining them before the shuffle
+    would sort whole input splits and save nothing.  Rows move once, to where
+    a write partitioned by the first key can leave them.  One task sorts all
+    rows of such a key, on disk if they are many, so each should hold a small
+    share of the rows, as a day does.
+    """
+    if held is None:
+        return df.repartition(keys[0]).dropDuplicates(list(keys)).select(df.columns)
+    known = held.select(*keys, F.lit(True).alias("_held"))
+    rows = df.withColumn("_held", F.lit(None).cast("boolean")).unionByName(known, allowMissingColumns=True)
+    # The first values of a key all come from one row.
+    values = [F.first(c).alias(c) for c in df.columns if c not in keys]
+    merged = rows.repartition(keys[0]).groupBy(*keys).agg(F.max("_held").alias("_held"), *values)
+    return merged.where("_held IS NULL").select(df.columns)
+
+
 def _order(order: str | Sequence[str]) -> Column:
     if isinstance(order, str):
         return F.col(order)

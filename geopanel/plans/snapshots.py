@@ -54,23 +54,34 @@ def _regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest_case_snapshots
 
-def typed_case_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+CASE_TABLE_KEY = ("report_date", "source_line")
+
+
+def typed_case_snapshots(raw: DataFrame, held: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split raw case lines into the curated rows and the quarantined ones.
 
     Curated: one row per distinct (file, line) with a valid file date; fips
     is the integer key when integral and between 1 and 99999; text, coordinates and
-    counts are kept as read.  Quarantined: lines of files whose name holds
-    no valid date.
+    counts are kept as read.  Lines whose date and number are in ``held`` are
+    left out.  Quarantined: lines of files whose name holds no valid date.
+
+    A valid name is its date, so lines are known by date and number, and the
+    curated rows are clustered by date for :func:`write_case_snapshots`.
     """
     typed = raw.withColumn("report_date", D.report_date("snapshot_file"))
-    good = dedupe.distinct_lines(typed.where(F.col("report_date").isNotNull())).select(
+    good = typed.where(F.col("report_date").isNotNull()).select(
         "report_date",
         "source_line",
         K.integral_key("fips", 1, 99999).alias("fips"),
         *[F.col(c) for c in CASE_TABLE_COLUMNS[3:]],
     )
     bad = typed.where(F.col("report_date").isNull()).drop("report_date")
-    return good, bad
+    return dedupe.distinct_in_place(good, CASE_TABLE_KEY, held), bad
+
+
+def write_case_snapshots(good: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write curated rows of :func:`typed_case_snapshots`, partitioned by report date."""
+    store.write_table(good, path, partition_by=["report_date"], sort_by=["source_line"], mode=mode, clustered=True)
 
 
 def ingest_case_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +93,7 @@ def ingest_case_snapshots(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or scratch_path(spark, "case-snapshots")
     good, bad = typed_case_snapshots(_cases(spark, data_dir))
-    store.write_table(good, f"{out_dir}/case_snapshots", partition_by=["report_date"], sort_by=["source_line"])
+    write_case_snapshots(good, f"{out_dir}/case_snapshots")
     store.write_table(bad, f"{out_dir}/case_snapshots_quarantine")
     return spark.read.schema(good.schema).parquet(f"{out_dir}/case_snapshots").select(good.columns)
 

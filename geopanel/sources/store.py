@@ -14,18 +14,20 @@ def write_table(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     mode: str = "overwrite",
+    clustered: bool = False,
 ) -> None:
     """Write ``df`` as Parquet.
 
     With ``partition_by``, rows are clustered by the partition columns first
     so each task writes few files per partition.  The clustering is a
     rebalance: adaptive execution splits a partition value that holds a large
-    share of the rows over several tasks instead of one.  With ``sort_by``,
+    share of the rows over several tasks instead of one.  Rows that are
+    ``clustered`` by these columns already stay where they are.  With ``sort_by``,
     rows are sorted within each file so min/max statistics let readers skip
     row groups.  Overwrite replaces the folder as one job commit.
     """
     out = df
-    if partition_by:
+    if partition_by and not clustered:
         out = out.hint("rebalance", *partition_by)
     if partition_by or sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)

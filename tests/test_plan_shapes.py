@@ -9,7 +9,7 @@ import pytest
 
 from geopanel.operators import dedupe
 from geopanel.operators import snapshots as SN
-from geopanel.plans import cases, maps, mobility, series
+from geopanel.plans import cases, maps, mobility, series, snapshots
 from geopanel.sources import tables as TB
 
 
@@ -35,6 +35,13 @@ def test_line_merge_aggregates_before_its_shuffle(spark, sf_dir):
     assert "partial_max" in plan[exchange:], plan
 
 
+def test_snapshot_table_moves_its_lines_once(spark, sf_dir):
+    good, _ = snapshots.typed_case_snapshots(TB.read_table(spark, sf_dir, TB.CASES))
+    plan = _plan(good)
+    assert plan.count("Exchange") == 1, plan
+    assert "Aggregate" not in plan[plan.index("Exchange") :], "lines are sorted by whole input splits"
+
+
 def test_scan_reads_only_used_columns(spark, sf_dir):
     lines = SN.typed_case_lines(TB.read_table(spark, sf_dir, TB.CASES))
     plan = _plan(SN.report_days(lines))
