@@ -22,27 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from geopanel.plans.snapshots import typed_case_snapshots
+from geopanel.operators import snapshots as SN
+from geopanel.plans.snapshots import typed_case_snapshots, write_case_snapshots
 from geopanel.sources.store import read_if_present
 
-KEY = ["report_date", "source_line"]
-
 
 def append_batch(batch: DataFrame, table_dir: str, quarantine_dir: str | None = None) -> None:
     """Type one batch of raw lines and append the lines the table does not hold yet.
 
-    Rows are rebalanced by report date before the write, so a batch adds a
-    few files per date folder rather than one per task and date.
+    The batch and the keys that the table holds for its days move once, in one
+    shuffle; each day's folder gets one file.
     """
-    spark = batch.sparkSession
-    good, bad = typed_case_snapshots(batch)
-    existing = read_if_present(spark, table_dir)
-    if existing is not None:
+    held = read_if_present(batch.sparkSession, table_dir)
+    if held is not None:
         # One value for each day in the batch, so that only the folders of these days are read.
-        dates = [row["report_date"] for row in good.select("report_date").distinct().collect()]
-        known = existing.where(F.col("report_date").isin(dates)).select(*KEY)
-        good = good.join(known, KEY, "left_anti")
-    good.hint("rebalance", "report_date").write.mode("append").partitionBy("report_date").parquet(table_dir)
+        dates = [row["date"] for row in SN.report_days(SN.with_report_date(batch.select("snapshot_file").distinct())).collect()]
+        held = held.where(F.col("report_date").isin(dates))
+    good, bad = typed_case_snapshots(batch, held)
+    write_case_snapshots(good, table_dir, mode="append")
     if quarantine_dir:
         bad.write.mode("append").parquet(quarantine_dir)
 

@@ -59,6 +59,18 @@ def test_snapshot_stream_resumes_an_unfinished_batch(spark, landed, monkeypatch)
     assert_frames_match(spark.read.parquet(f"{out}/table").select(expected.columns), expected.toPandas())
 
 
+def test_appended_lines_move_once_with_the_keys_already_held(spark):
+    columns = ("snapshot_file string, source_line long, fips double, admin2 string, province_state string, country_region string, "
+               "last_update string, lat double, long_ double, confirmed long, deaths long, recovered long, active long")
+    line = (1001.0, "A", "X", "US", "", None, None, 5, None, None, None)
+    raw = spark.createDataFrame([(f"03-2{d}-2020.csv", n, *line) for d in (2, 2, 3) for n in (1, 2)], columns)
+    held = spark.createDataFrame([("2020-03-22", 1), ("2020-03-23", 2), ("2020-03-23", 3)], "day string, source_line long")
+    good, _ = typed_case_snapshots(raw, held.selectExpr("CAST(day AS date) AS report_date", "source_line"))
+    assert good._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rows = [(str(r["report_date"]), r["source_line"], r["fips"], r["admin2"], r["confirmed"], r["deaths"]) for r in good.collect()]
+    assert sorted(rows) == [("2020-03-22", 2, 1001, "A", 5, None), ("2020-03-23", 1, 1001, "A", 5, None)]
+
+
 def test_panel_upkeep_resumes_an_unfinished_batch(spark, landed, monkeypatch):
     raw, landing = landed
     out = tempfile.mkdtemp(prefix="upkeep-")
