@@ -15,28 +15,39 @@ from pyspark.sql import functions as F
 
 LINE_KEY = ("snapshot_file", "source_line")
 
+# Wide rows that one task should sort: some hundred megabytes.
+TASK_ROWS = 500_000
+
 
 def distinct_lines(df: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
     """One row per file line; exact repeated lines count once."""
     return df.dropDuplicates(list(keys))
 
 
-def distinct_in_place(df: DataFrame, keys: Sequence[str], held: DataFrame | None = None) -> DataFrame:
+def _moved(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` clustered by ``key``: in as many tasks as the session sets, or more if ``rows`` are too many for these."""
+    tasks = -(-rows // TASK_ROWS)
+    few = tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(key) if few else df.repartition(tasks, key)
+
+
+def distinct_in_place(df: DataFrame, keys: Sequence[str], rows: int, held: DataFrame | None = None) -> DataFrame:
     """One row per key, without the keys in ``held``, clustered by the first of ``keys``.
 
     For wide rows that are nearly all kept: combining them before the shuffle
     would sort whole input splits and save nothing.  Rows move once, to where
     a write partitioned by the first key can leave them.  One task sorts all
     rows of such a key, on disk if they are many, so each should hold a small
-    share of the rows, as a day does.
+    share of the rows, as a day does.  ``rows`` is how many ``df`` and ``held``
+    have, about: the number of tasks grows with it, and not what each must sort.
     """
     if held is None:
-        return df.repartition(keys[0]).dropDuplicates(list(keys)).select(df.columns)
+        return _moved(df, keys[0], rows).dropDuplicates(list(keys)).select(df.columns)
     known = held.select(*keys, F.lit(True).alias("_held"))
-    rows = df.withColumn("_held", F.lit(None).cast("boolean")).unionByName(known, allowMissingColumns=True)
+    both = df.withColumn("_held", F.lit(None).cast("boolean")).unionByName(known, allowMissingColumns=True)
     # The first values of a key all come from one row.
     values = [F.first(c).alias(c) for c in df.columns if c not in keys]
-    merged = rows.repartition(keys[0]).groupBy(*keys).agg(F.max("_held").alias("_held"), *values)
+    merged = _moved(both, keys[0], rows).groupBy(*keys).agg(F.max("_held").alias("_held"), *values)
     return merged.where("_held IS NULL").select(df.columns)
 
 

@@ -76,7 +76,9 @@ def typed_case_snapshots(raw: DataFrame, held: DataFrame | None = None) -> tuple
         *[F.col(c) for c in CASE_TABLE_COLUMNS[3:]],
     )
     bad = typed.where(F.col("report_date").isNull()).drop("report_date")
-    return dedupe.distinct_in_place(good, CASE_TABLE_KEY, held), bad
+    # Parquet keeps these numbers in its footers.
+    rows = raw.count() + (0 if held is None else held.count())
+    return dedupe.distinct_in_place(good, CASE_TABLE_KEY, rows, held), bad
 
 
 def write_case_snapshots(good: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -4,6 +4,7 @@ aggregated partially before their shuffle, and raw scans reading only the column
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -42,6 +43,17 @@ def test_snapshot_table_moves_its_lines_once(spark, sf_dir):
     assert "Aggregate" not in plan[plan.index("Exchange") :], "lines are sorted by whole input splits"
 
 
+def test_more_snapshot_lines_are_sorted_by_more_tasks(spark, sf_dir, monkeypatch):
+    raw = TB.read_table(spark, sf_dir, TB.CASES)
+    few, _ = snapshots.typed_case_snapshots(raw)
+    monkeypatch.setattr(dedupe, "TASK_ROWS", raw.count() // 40)
+    many, _ = snapshots.typed_case_snapshots(raw)
+    tasks = [int(re.search(r"hashpartitioning\(report_date#\d+, (\d+)\)", _plan(df))[1]) for df in (few, many)]
+    assert tasks[0] == 8 and tasks[1] >= 40
+    sums = [df.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38, 0)))").first() for df in (few, many)]
+    assert sums[0] == sums[1]
+
+
 def test_scan_reads_only_used_columns(spark, sf_dir):
     lines = SN.typed_case_lines(TB.read_table(spark, sf_dir, TB.CASES))
     plan = _plan(SN.report_days(lines))
