@@ -3,6 +3,7 @@ and the checked column rename."""
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
@@ -137,3 +138,12 @@ def test_select_renamed(spark):
     with pytest.raises(ValueError, match="'z'"):
         select_renamed(df, {"a": "key", "z": "zz"})
     assert select_renamed(df, {"a": "key", "z": "zz"}, strict=False).columns == ["key"]
+
+
+def test_lines_without_stray_quotes_need_no_parser(spark):
+    # Made up for the test: the odd lines have quotes or control characters where exporters write none.
+    plain = [",,A,", 'a,"b, c",d', '"a ""q"" b",,""', '"""a""",b', " a , b", "\\,é", '"x"']
+    odd = ['a"b,c', '"a" ,b', '"open,b', "a\tb,c"]
+    lines = spark.createDataFrame([(line,) for line in plain + odd], "line string")
+    cells = F.when(F.col("line").rlike(CF.PLAIN_LINE), CF.plain_cells(F.col("line")))
+    assert [row[0] for row in lines.select(cells).collect()] == [next(csv.reader([line])) for line in plain] + [None] * len(odd)
